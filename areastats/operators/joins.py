@@ -1,0 +1,21 @@
+"""Join helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides above this many rows are left to the planner (sort-merge or
+# shuffled hash join chosen by adaptive execution) instead of being broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only after checking it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
+    small dimension tables it is meant for; a side that turns out larger is
+    joined by a shuffle instead of being shipped to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
