@@ -78,32 +78,40 @@ def backtest_search(train: DataFrame, lag_grid=LAG_GRID, tree_grid=TREE_GRID,
                     workers: int = 8) -> DataFrame:
     """Backtest every (lags, trees, depth) candidate on expanding-window folds.
 
-    For fold f the forest is refitted on each series' rows up to 9+f and predicts
-    row 10+f one step ahead.  Candidates and folds are independent Spark jobs,
-    run concurrently from a thread pool.  Returns ``series_id, lags, n_estimators,
+    For fold f the forest is refitted on the rows up to position 9+f of every
+    series (pooled) and predicts position 10+f one step ahead.  The lag matrix of
+    each lag count is built once, with each row's position in its series, and
+    kept in memory; candidates and folds are independent Spark jobs run
+    concurrently from a thread pool.  Returns ``series_id, lags, n_estimators,
     max_depth, mse, best`` (best = lowest backtest error per series).
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.sql import Window
+
     spark = train.sparkSession
-    clean = train.filter(F.col("value").isNotNull()).persist()
-    folds = series.expanding_folds(clean, initial).persist()
-    n_folds = folds.agg(F.max("fold")).first()[0] or 0
+    clean = train.filter(F.col("value").isNotNull())
+    positioned = clean.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("series_id").orderBy("ts")))
+    n_rows = positioned.groupBy("series_id").agg(F.max("_pos").alias("m"))
+    n_folds = (n_rows.agg(F.max("m")).first()[0] or 0) - initial
+    matrices = {}
+    for lags in lag_grid:
+        mat = series.lag_matrix(positioned.select("series_id", "ts", "value"), lags) \
+            .join(positioned.select("series_id", "ts", "_pos"), ["series_id", "ts"])
+        matrices[lags] = VectorAssembler(inputCols=series.lag_columns(lags),
+                                         outputCol="features").transform(mat) \
+            .select("series_id", "_pos", "y", "features").persist()
 
     def run(cand):
         lags, trees, depth, fold = cand
-        from pyspark.ml.feature import VectorAssembler
-        from pyspark.ml.regression import RandomForestRegressor
-        rows = clean.join(folds.filter(F.col("fold") == fold).select("series_id", "ts", "role"),
-                          ["series_id", "ts"])
-        mat = series.lag_matrix(rows.select("series_id", "ts", "value", "role")
-                                .withColumnRenamed("value", "value"), lags)
-        roles = rows.select("series_id", "ts", "role")
-        mat = mat.join(roles, ["series_id", "ts"])
-        data = VectorAssembler(inputCols=series.lag_columns(lags), outputCol="features") \
-            .transform(mat)
+        data = matrices[lags]
+        fit_rows = data.filter(F.col("_pos") <= initial - 1 + fold)
+        if fit_rows.limit(1).count() == 0:
+            return []
         model = RandomForestRegressor(labelCol="y", numTrees=trees, maxDepth=depth, seed=123,
-                                      featureSubsetStrategy="all").fit(
-            data.filter(F.col("role") == "train"))
-        pred = model.transform(data.filter(F.col("role") == "test"))
+                                      featureSubsetStrategy="all").fit(fit_rows)
+        pred = model.transform(data.filter(F.col("_pos") == initial + fold))
         return [(r["series_id"], lags, trees, depth, fold, float(r["err"]))
                 for r in pred.select("series_id", F.pow(F.col("y") - F.col("prediction"), 2)
                                      .alias("err")).collect()]
@@ -111,11 +119,12 @@ def backtest_search(train: DataFrame, lag_grid=LAG_GRID, tree_grid=TREE_GRID,
     cands = list(itertools.product(lag_grid, tree_grid, depth_grid, range(1, n_folds + 1)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         errs = [e for chunk in pool.map(run, cands) for e in chunk]
+    for m in matrices.values():
+        m.unpersist()
     table = spark.createDataFrame(errs, "series_id string, lags int, n_estimators int, "
                                         "max_depth int, fold int, err double")
     scores = table.groupBy("series_id", "lags", "n_estimators", "max_depth") \
         .agg(F.avg("err").alias("mse"))
-    from pyspark.sql import Window
     rank = F.row_number().over(Window.partitionBy("series_id").orderBy(
         "mse", "lags", "n_estimators", "max_depth"))
     return scores.withColumn("best", rank == 1)
