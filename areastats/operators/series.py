@@ -68,7 +68,10 @@ def _linear_ar_forecast(pdf: pd.DataFrame, lags: int, steps: int, min_rows: int)
     pdf = pdf.dropna(subset=["value"]).sort_values("ts")
     y = pdf["value"].to_numpy(dtype=float)
     if len(y) < min_rows:
-        return pd.DataFrame({"series_id": [], "step": [], "ts": [], "prediction": []})
+        return pd.DataFrame({"series_id": pd.Series([], dtype=object),
+                             "step": pd.Series([], dtype="int32"),
+                             "ts": pd.Series([], dtype=object),
+                             "prediction": pd.Series([], dtype=float)})
     rows = np.array([np.concatenate([[1.0], y[t - lags:t][::-1]]) for t in range(lags, len(y))])
     coef, *_ = np.linalg.lstsq(rows, y[lags:], rcond=None)
     history = list(y)
