@@ -37,9 +37,14 @@ def side_areas(t: Tables) -> DataFrame:
 
 def side_yearly_counts(t: Tables, min_year: int | None = FIRST_REPORT_YEAR) -> DataFrame:
     """``side, year, complaints`` of tagged complaints with a known incident date."""
-    dated = t.allegation.select("crid", "incident_date")
-    sides = complaint_sides(t)
-    return rates.yearly_counts(dated.join(sides, "crid"), "incident_date", ["side"], min_year)
+    dated = t.allegation.filter(rates.from_year("incident_date", min_year)) \
+        .select("crid", "incident_date")
+    # The join with the complaint table already keeps only known complaints, so the
+    # per-complaint priorities are joined directly (one join instead of two).
+    best = tagging.link_priority(t.allegation_area, t.area, SIDES)
+    sides = dated.join(best, dated["crid"] == best["allegation_id"]).select(
+        "incident_date", tagging.priority_to_tag(F.col("priority"), SIDES).alias("side"))
+    return rates.yearly_counts(sides, "incident_date", ["side"], min_year)
 
 
 def tag_side(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", app: str = "areastats",
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM is also the only executor.
+        conf["spark.driver.memory"] = "12g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
