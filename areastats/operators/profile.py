@@ -103,7 +103,14 @@ def box_stats(values: DataFrame, group_cols: Sequence[str], value_col: str = "va
     fences = quart.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
         .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     v = F.col(value_col)
-    keyed = vals.join(broadcast_bounded(fences), list(group_cols), "inner")
+    # NULL group values (a NULL level) are a group of their own, so match them null-safely.
+    renamed = fences.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(group_cols)],
+                            "q1", "median", "q3", "_lo", "_hi")
+    cond = None
+    for i, c in enumerate(group_cols):
+        eq = vals[c].eqNullSafe(renamed[f"_k{i}"])
+        cond = eq if cond is None else cond & eq
+    keyed = vals.join(broadcast_bounded(renamed), cond, "inner")
     out = keyed.groupBy(*group_cols, "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),

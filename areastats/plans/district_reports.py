@@ -392,3 +392,23 @@ SELECT id, CASE WHEN polygon IS NOT NULL THEN
   '{"type":"Polygon","coordinates":' ||
   to_json([[[round(v, 4) FOR v IN pt] FOR pt IN ring] FOR ring IN polygon])::VARCHAR || '}' END AS geojson
 FROM area"""
+
+RATE_HEADCOUNT_SERIES_SQL = "WITH" + side_reports._ANNUAL + f""",
+report AS (
+  SELECT s.year, s.complaints / 4453195.0::DOUBLE AS south_cr_per_capita,
+         n.complaints / 1039581.0::DOUBLE AS north_cr_per_capita
+  FROM annual s JOIN annual n ON s.year = n.year AND s.side = 'south' AND n.side = 'north'),
+act AS (
+  SELECT r.year, o.last_unit_id, count(*) AS n FROM report r JOIN officer o
+    ON o.appointed_date <= make_timestamp(r.year, 12, 31, 0, 0, 0)
+   AND (o.resignation_date >= make_timestamp(r.year, 1, 1, 0, 0, 0) OR o.resignation_date IS NULL)
+  GROUP BY 1, 2),
+hc AS (
+  SELECT a.year,
+         CAST(sum(CASE WHEN u.unit_name IN ({sql_list(NORTH_UNITS)}) THEN a.n END) AS BIGINT) AS north,
+         CAST(sum(CASE WHEN u.unit_name IN ({sql_list(SOUTH_UNITS)}) THEN a.n END) AS BIGINT) AS south
+  FROM act a JOIN police_unit u ON TRY_CAST(u.unit_name AS BIGINT) = a.last_unit_id
+  WHERE u.description LIKE 'District%' GROUP BY a.year)
+SELECT r.year, r.south_cr_per_capita, r.north_cr_per_capita,
+       hc.north AS north_police_count, hc.south AS south_police_count
+FROM report r LEFT JOIN hc ON hc.year = r.year"""

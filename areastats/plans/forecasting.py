@@ -204,3 +204,49 @@ def forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the series jobs whose result is fixed.
+def _regular_series_body() -> str:
+    return "WITH" + side_reports._SIDE_TAGS + """,
+yearly AS (
+  SELECT city_side AS series_id, CAST(extract(year FROM incident_date) AS INT) AS year,
+         count(*) / CASE city_side WHEN 'north' THEN 1039581.0::DOUBLE ELSE 4453195.0::DOUBLE END AS value
+  FROM tags WHERE city_side IS NOT NULL AND incident_date IS NOT NULL GROUP BY 1, 2),
+grid AS (
+  SELECT series_id, unnest(generate_series(min(year), max(year))) AS year FROM yearly GROUP BY series_id),
+reg AS (
+  SELECT g.series_id, make_date(g.year::INT, 1, 1) AS ts, y.value
+  FROM grid g LEFT JOIN yearly y ON y.series_id = g.series_id AND y.year = g.year)"""
+
+
+REGULAR_SERIES_SQL = _regular_series_body() + "\nSELECT series_id, ts, value FROM reg"
+
+TS_TRAIN_TEST_SQL = _regular_series_body() + f"""
+SELECT series_id, ts, value, CASE WHEN ts <= DATE '{CUT}' THEN 'train' ELSE 'test' END AS split FROM reg"""
+
+LAG_FEATURES_SQL = _regular_series_body() + """,
+lagged AS (
+  SELECT series_id, ts, value AS y,
+         lag(value, 1) OVER w AS lag_1, lag(value, 2) OVER w AS lag_2, lag(value, 3) OVER w AS lag_3,
+         lag(value, 4) OVER w AS lag_4, lag(value, 5) OVER w AS lag_5, lag(value, 6) OVER w AS lag_6
+  FROM reg WINDOW w AS (PARTITION BY series_id ORDER BY ts))
+SELECT * FROM lagged
+WHERE y IS NOT NULL AND lag_1 IS NOT NULL AND lag_2 IS NOT NULL AND lag_3 IS NOT NULL
+  AND lag_4 IS NOT NULL AND lag_5 IS NOT NULL AND lag_6 IS NOT NULL"""
+
+EXPANDING_FOLDS_SQL = _regular_series_body() + f""",
+tr AS (SELECT series_id, ts, row_number() OVER (PARTITION BY series_id ORDER BY ts) AS r,
+              count(*) OVER (PARTITION BY series_id) AS m
+       FROM reg WHERE ts <= DATE '{CUT}'),
+folds AS (SELECT DISTINCT series_id, m, unnest(generate_series(1, m - {INITIAL_TRAIN})) AS fold
+          FROM tr WHERE m > {INITIAL_TRAIN})
+SELECT f.series_id, f.fold::INT AS fold, t.ts, CASE WHEN t.r = {INITIAL_TRAIN} + f.fold THEN 'test' ELSE 'train' END AS role
+FROM folds f JOIN tr t ON t.series_id = f.series_id AND t.r <= {INITIAL_TRAIN} + f.fold"""
+
+SCALED_RATE_SERIES_SQL = """
+WITH s AS (""" + district_reports.RATE_HEADCOUNT_SERIES_SQL + """)
+SELECT 'north' AS series_id, year, 10000 * round_even(north_cr_per_capita, 4) AS value,
+       north_police_count AS police_count FROM s
+UNION ALL
+SELECT 'south', year, 10000 * round_even(south_cr_per_capita, 4), south_police_count FROM s"""

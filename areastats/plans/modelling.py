@@ -9,6 +9,7 @@ headcount.  Fits run on Gram matrices built in one distributed pass.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.operators import linear, prep, profile
-from areastats.plans.panel import build_panel
-from areastats.sources.tables import Tables
+from areastats.plans.panel import MODELLING_PANEL_SQL, build_panel
+from areastats.sources.tables import SCHEMAS, Tables
 
 KEYS = ["years", "area_id", "race"]
 TARGET = "total_num_officers"
@@ -318,3 +319,130 @@ def regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the jobs above whose result is fixed, over views named
+# after the tables.  Panel-based ones wrap the panel query as a subquery.
+def _over_panel(body: str) -> str:
+    return f"WITH panel AS ({MODELLING_PANEL_SQL})\n{body}"
+
+
+def _null_profile_sql() -> str:
+    cols = [f.name for f in SCHEMAS["allegation"].fields]
+    counts = ", ".join(f"CAST(count(*) - count({c}) AS BIGINT) AS {c}" for c in cols)
+    return f"""
+SELECT "column", nulls, nulls > 0 AS any_null FROM (
+  UNPIVOT (SELECT {counts} FROM allegation) ON {", ".join(cols)} INTO NAME "column" VALUE nulls)"""
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+DEDUPE_ROWS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows_before,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM allegation_area)) AS BIGINT) AS rows_after,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM allegation_area)) AS BIGINT) AS removed
+FROM allegation_area"""
+
+VALUE_SHARES_SQL = """
+WITH v AS (
+  SELECT 'recc_finding' AS "column", recc_finding AS value FROM officer_allegation
+  UNION ALL SELECT 'final_finding', final_finding FROM officer_allegation
+  UNION ALL SELECT 'final_outcome', final_outcome FROM officer_allegation)
+SELECT "column", value, CAST(count(*) AS BIGINT) AS count,
+       count(*) / (SELECT count(*) FROM officer_allegation)::DOUBLE AS share
+FROM v GROUP BY "column", value"""
+
+HISTOGRAM_SQL = """
+WITH d AS (SELECT CAST(datesub('day', start_date, end_date) AS DOUBLE) AS x FROM officer_allegation
+           WHERE start_date IS NOT NULL AND end_date IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n, (max(x) - min(x)) / 20 AS w FROM d),
+b AS (SELECT CAST(CASE WHEN s.w = 0 THEN 0 ELSE least(floor((d.x - s.lo) / s.w), 19) END AS INT) AS bin,
+             count(*) AS c FROM d, s GROUP BY 1)
+SELECT g.bin::INT AS bin, s.lo + g.bin * s.w AS lo, s.lo + g.bin * s.w + s.w AS hi,
+       CAST(coalesce(b.c, 0) AS BIGINT) AS count,
+       CASE WHEN s.w > 0 THEN coalesce(b.c, 0) / (s.n * s.w) END AS density
+FROM range(20) g(bin) CROSS JOIN s LEFT JOIN b ON b.bin = g.bin"""
+
+DESCRIBE_COLUMNS_SQL = _over_panel("""
+, v AS (UNPIVOT (SELECT years::DOUBLE AS years, area_id::DOUBLE AS area_id, officer_cnt::DOUBLE AS officer_cnt,
+                        officer_pct, civilian_cnt::DOUBLE AS civilian_cnt, community_pct, allegations_pc_val,
+                        total_num_officers::DOUBLE AS total_num_officers FROM panel)
+        ON COLUMNS(*) INTO NAME "column" VALUE value)
+SELECT "column", CAST(count(value) AS BIGINT) AS count, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM v GROUP BY "column\"""")
+
+SIMPLE_REGRESSION_SQL = _over_panel("""
+, v AS (UNPIVOT (SELECT total_num_officers::DOUBLE AS y, officer_cnt::DOUBLE AS officer_cnt, officer_pct,
+                        civilian_cnt::DOUBLE AS civilian_cnt, community_pct, allegations_pc_val FROM panel)
+        ON officer_cnt, officer_pct, civilian_cnt, community_pct, allegations_pc_val
+        INTO NAME feature VALUE x)
+SELECT feature, CAST(count(*) AS BIGINT) AS n,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS r
+FROM v WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY feature""")
+
+STANDARD_SCALE_SQL = _over_panel("""
+, v AS (UNPIVOT (SELECT years, area_id, race, officer_cnt::DOUBLE AS officer_cnt, officer_pct,
+                        civilian_cnt::DOUBLE AS civilian_cnt, community_pct, allegations_pc_val FROM panel)
+        ON officer_cnt, officer_pct, civilian_cnt, community_pct, allegations_pc_val
+        INTO NAME feature VALUE x),
+s AS (SELECT feature, avg(x) AS m, stddev_pop(x) AS sd FROM v GROUP BY feature)
+SELECT v.years, v.area_id, v.race, v.feature,
+       CASE WHEN s.sd = 0 THEN 0.0 ELSE (v.x - s.m) / s.sd END AS scaled
+FROM v JOIN s USING (feature)""")
+
+ONE_HOT_SQL = _over_panel("""
+, v AS (UNPIVOT (SELECT years AS y_id, area_id, race AS r_id, years::VARCHAR AS years, unit_name, race FROM panel)
+        ON years, unit_name, race INTO NAME feature VALUE val),
+lv AS (SELECT feature, level FROM (
+         SELECT feature, val AS level, row_number() OVER (PARTITION BY feature ORDER BY val) AS rk
+         FROM (SELECT DISTINCT feature, val FROM v)) WHERE rk > 1),
+rows AS (SELECT years AS y_id, area_id, race AS r_id, years::VARCHAR AS years, unit_name, race FROM panel)
+SELECT r.y_id AS years, r.area_id, r.r_id AS race, lv.feature, lv.level,
+       CASE WHEN (CASE lv.feature WHEN 'years' THEN r.years WHEN 'unit_name' THEN r.unit_name
+                  ELSE r.race END) = lv.level THEN 1 ELSE 0 END AS value
+FROM rows r CROSS JOIN lv""")
+
+
+def _correlation_sql() -> str:
+    cols = sorted([*FEATURES, TARGET])
+    parts = []
+    for a, b in itertools.combinations(cols, 2):
+        parts.append(f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+  CASE WHEN var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0
+        AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0
+       THEN corr({a}::DOUBLE, {b}::DOUBLE) END AS r FROM panel""")
+    return _over_panel("\nUNION ALL\n".join(parts))
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()
+
+_BOX = """
+q AS (SELECT {keys}, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM vals WHERE v IS NOT NULL GROUP BY {keys}),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT {fkeys}, f.q1, f.median, f.q3,
+       min(CASE WHEN vals.v >= f.lo THEN vals.v END) AS lower_whisker,
+       max(CASE WHEN vals.v <= f.hi THEN vals.v END) AS upper_whisker,
+       CAST(count(CASE WHEN vals.v < f.lo OR vals.v > f.hi THEN 1 END) AS BIGINT) AS outliers
+FROM vals JOIN f ON {on} WHERE vals.v IS NOT NULL
+GROUP BY {fkeys}, f.q1, f.median, f.q3"""
+
+BOXPLOT_STATS_SQL = _over_panel("""
+, vals AS (UNPIVOT (SELECT years::DOUBLE AS years, area_id::DOUBLE AS area_id, officer_cnt::DOUBLE AS officer_cnt,
+                           officer_pct, civilian_cnt::DOUBLE AS civilian_cnt, community_pct, allegations_pc_val,
+                           total_num_officers::DOUBLE AS total_num_officers FROM panel)
+           ON COLUMNS(*) INTO NAME "column" VALUE v),""" + _BOX.format(
+    keys='"column"', fkeys='f."column"', on='vals."column" = f."column"'))
+
+BOXPLOT_STATS_BY_GROUP_SQL = _over_panel("""
+, vals AS (
+  SELECT 'years' AS feature, years::VARCHAR AS level, total_num_officers::DOUBLE AS v FROM panel
+  UNION ALL SELECT 'unit_name', unit_name, total_num_officers::DOUBLE FROM panel
+  UNION ALL SELECT 'race', race, total_num_officers::DOUBLE FROM panel),""" + _BOX.format(
+    keys="feature, level", fkeys="f.feature, f.level",
+    on="vals.feature = f.feature AND vals.level IS NOT DISTINCT FROM f.level"))
