@@ -133,15 +133,17 @@ def boxcox_value(x: F.Column, lam: F.Column) -> F.Column:
 
 
 def boxcox_fit(df: DataFrame, cols: Sequence[str], lo: float = -5.0, hi: float = 5.0,
-               grid: int = 41, rounds: int = 6) -> dict[str, float | None]:
+               grid: int = 41, rounds: int = 5, digits: int = 6) -> dict[str, float | None]:
     """Box-Cox power maximising the profile log-likelihood
     ``(lam - 1) * sum(ln x) - n/2 * ln(var_pop(y_lam))`` per column, within [lo, hi].
 
     Each round evaluates a grid of powers for every column in one grouped
     aggregation (numerically stable ``var_pop``; each column's own grid is
     looked up by column name), then narrows every interval around its best
-    point; six rounds of 41 points pin lam to about 1e-8.  Columns with a
-    value <= 0 get None.
+    point; five rounds of 41 points pin lam to about 2e-7.  The result is
+    rounded to ``digits`` places: below that the likelihood differences are
+    smaller than the rounding noise of the sums, whose order varies between
+    runs.  Columns with a value <= 0 get None.
     """
     vals = long_values(df, cols).filter(F.col("value").isNotNull())
     base = vals.groupBy("column").agg(F.count("value").alias("n"),
@@ -184,7 +186,7 @@ def boxcox_fit(df: DataFrame, cols: Sequence[str], lo: float = -5.0, hi: float =
             fitted[c] = centre
             bounds[c] = (max(lo, centre - width), min(hi, centre + width))
     vals.unpersist()
-    return fitted
+    return {c: (None if v is None else round(v, digits)) for c, v in fitted.items()}
 
 
 def boxcox_long(df: DataFrame, id_cols: Sequence[str], lambdas: dict[str, float | None]) -> DataFrame:
