@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,13 +72,26 @@ def duplicate_counts(df: DataFrame) -> DataFrame:
         .withColumn("removed", F.col("rows_before") - F.col("rows_after"))
 
 
-def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear interpolation) and max per column."""
+def quartiles(value: F.Column, exact: bool = True, accuracy: int = 10_000) -> F.Column:
+    """Array of the 25th, 50th and 75th percentiles.
+
+    Exact: linear interpolation between order statistics; it keeps each group's
+    distinct values in memory, which suits modelling panels and other tables of
+    bounded size.  Approximate: a fixed-size sketch per group with rank error at
+    most ``1/accuracy`` of the count, for columns of unbounded size.
+    """
+    probs = [0.25, 0.5, 0.75]
+    return F.percentile(value, probs) if exact else F.percentile_approx(value, probs, accuracy)
+
+
+def describe_columns(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max per column."""
     vals = long_values(df, cols).filter(F.col("value").isNotNull())
     stats = vals.groupBy("column").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"), F.max("value").alias("max"))
+        quartiles(F.col("value"), exact).cast("array<double>").alias("_q"),
+        F.max("value").alias("max"))
     return _all_columns(df, cols, stats).select(
         "column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
@@ -91,13 +104,14 @@ def _all_columns(df: DataFrame, cols: Sequence[str], stats: DataFrame) -> DataFr
     return names.join(stats, "column", "left")
 
 
-def box_stats(values: DataFrame, group_cols: Sequence[str], value_col: str = "value") -> DataFrame:
+def box_stats(values: DataFrame, group_cols: Sequence[str], value_col: str = "value",
+              exact: bool = True) -> DataFrame:
     """Quartiles, whiskers (most extreme values within 1.5 IQR of the box) and the
     number of values outside the fences, per group.  Two passes: quartiles, then
     a join of the (small, size-checked) per-group fences back to the values."""
     vals = values.filter(F.col(value_col).isNotNull())
     quart = vals.groupBy(*group_cols).agg(
-        F.percentile(value_col, [0.25, 0.5, 0.75]).alias("_q")) \
+        quartiles(F.col(value_col), exact).cast("array<double>").alias("_q")) \
         .select(*group_cols, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                 F.col("_q")[2].alias("q3"))
     fences = quart.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
@@ -181,9 +195,12 @@ def value_shares(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``column, value, count, share`` per value of each column, NULL a value of its own."""
     vals = long_values(df, cols, as_type="string")
     counts = vals.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
-    # Every row gives one value per column, so a column's counts sum to the row count.
-    rows = F.sum("count").over(Window.partitionBy("column"))
-    return counts.select("column", "value", "count", (F.col("count") / rows).alias("share"))
+    # Every row gives one value per column, so a column's counts sum to the row
+    # count.  The totals are one row per column and are broadcast back, so a
+    # column with very many distinct values never lands in a single task.
+    totals = counts.groupBy("column").agg(F.sum("count").alias("_rows"))
+    return counts.join(F.broadcast(totals), "column").select(
+        "column", "value", "count", (F.col("count") / F.col("_rows")).alias("share"))
 
 
 def dominant_values(df: DataFrame, cols: Sequence[str], threshold: float = 0.90) -> DataFrame:
