@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from areastats.functions import round_half_even
 from areastats.operators import series
 from areastats.plans import district_reports, side_reports
+from areastats.session import new_run_dir
 from areastats.sources.tables import Tables
 
 CUT = "2014-01-01"
@@ -78,18 +79,25 @@ def backtest_search(train: DataFrame, lag_grid=LAG_GRID, tree_grid=TREE_GRID,
                     workers: int = 8) -> DataFrame:
     """Backtest every (lags, trees, depth) candidate on expanding-window folds.
 
-    For fold f the forest is refitted on the rows up to position 9+f of every
-    series (pooled) and predicts position 10+f one step ahead.  The lag matrix of
-    each lag count is built once, with each row's position in its series, and
-    kept in memory; candidates and folds are independent Spark jobs run
-    concurrently from a thread pool.  Returns ``series_id, lags, n_estimators,
-    max_depth, mse, best`` (best = lowest backtest error per series).
+    For fold f a forest is fitted on the rows up to position 9+f of every series
+    (pooled) and predicts position 10+f one step ahead.  One forest per (lags,
+    fold) with the largest size and depth of the grid stands for all candidates:
+    its first n trees are an n-tree forest (the trees are independent bootstrap
+    fits), and with every feature tried at every node a tree cut at depth d is
+    the tree grown to depth d.  The forests are saved to the run folder and read
+    back as one node table, and every held-out row walks every tree in a few
+    joins, so the grid costs one fit per (lags, fold) instead of one per
+    candidate.  Returns ``series_id, lags, n_estimators, max_depth, mse, best``
+    (best = lowest backtest error per series).
     """
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
     from pyspark.ml.regression import RandomForestRegressor
     from pyspark.sql import Window
 
     spark = train.sparkSession
+    run_dir = new_run_dir(spark, "forest-backtest")
+    max_trees, max_depth = max(tree_grid), max(depth_grid)
     clean = train.filter(F.col("value").isNotNull())
     positioned = clean.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("series_id").orderBy("ts")))
@@ -103,31 +111,50 @@ def backtest_search(train: DataFrame, lag_grid=LAG_GRID, tree_grid=TREE_GRID,
                                          outputCol="features").transform(mat) \
             .select("series_id", "_pos", "y", "features").persist()
 
-    def run(cand):
-        lags, trees, depth, fold = cand
-        data = matrices[lags]
-        fit_rows = data.filter(F.col("_pos") <= initial - 1 + fold)
+    def fit(cand):
+        lags, fold = cand
+        fit_rows = matrices[lags].filter(F.col("_pos") <= initial - 1 + fold)
         if fit_rows.limit(1).count() == 0:
-            return []
-        model = RandomForestRegressor(labelCol="y", numTrees=trees, maxDepth=depth, seed=123,
-                                      featureSubsetStrategy="all").fit(fit_rows)
-        pred = model.transform(data.filter(F.col("_pos") == initial + fold))
-        return [(r["series_id"], lags, trees, depth, fold, float(r["err"]))
-                for r in pred.select("series_id", F.pow(F.col("y") - F.col("prediction"), 2)
-                                     .alias("err")).collect()]
-
-    cands = list(itertools.product(lag_grid, tree_grid, depth_grid, range(1, n_folds + 1)))
+            return None
+        path = f"{run_dir}/lags={lags}/fold={fold}"
+        RandomForestRegressor(labelCol="y", numTrees=max_trees, maxDepth=max_depth, seed=123,
+                              featureSubsetStrategy="all").fit(fit_rows).write().save(path)
+        return path
+
+    cands = list(itertools.product(lag_grid, range(1, n_folds + 1)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        errs = [e for chunk in pool.map(run, cands) for e in chunk]
-    for m in matrices.values():
-        m.unpersist()
-    table = spark.createDataFrame(errs, "series_id string, lags int, n_estimators int, "
-                                        "max_depth int, fold int, err double")
-    scores = table.groupBy("series_id", "lags", "n_estimators", "max_depth") \
+        fitted = [c for c, p in zip(cands, pool.map(fit, cands)) if p is not None]
+    if not fitted:
+        return spark.createDataFrame([], "series_id string, lags int, n_estimators int, "
+                                         "max_depth int, mse double, best boolean")
+    paths = [f"{run_dir}/lags={lags}/fold={fold}" for lags, fold in fitted]
+    nodes = series.forest_nodes(paths, ["lags", "fold"])
+    held_out = None
+    for lags in {lags for lags, _ in fitted}:
+        part = matrices[lags].select(
+            "series_id", F.lit(lags).alias("lags"), (F.col("_pos") - initial).alias("fold"),
+            "y", vector_to_array("features").alias("features")) \
+            .filter(F.col("fold") >= 1)
+        held_out = part if held_out is None else held_out.unionByName(part)
+    per_tree = series.walk_forest(held_out, nodes, ["lags", "fold"], depth_grid)
+    forest_means = per_tree.groupBy("series_id", "lags", "fold", "y").agg(*[
+        F.avg(F.when(F.col("tree") < n, F.col(f"pred_{d}"))).alias(f"p_{n}_{d}")
+        for n in tree_grid for d in depth_grid])
+    grid = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("n_estimators"), F.lit(d).alias("max_depth"),
+                 F.col(f"p_{n}_{d}").alias("prediction"))
+        for n in tree_grid for d in depth_grid])).alias("g")
+    errs = forest_means.select("series_id", "lags", "fold", "y", grid).select(
+        "series_id", "lags", "g.n_estimators", "g.max_depth",
+        F.pow(F.col("y") - F.col("g.prediction"), 2).alias("err"))
+    scores = errs.groupBy("series_id", "lags", "n_estimators", "max_depth") \
         .agg(F.avg("err").alias("mse"))
     rank = F.row_number().over(Window.partitionBy("series_id").orderBy(
         "mse", "lags", "n_estimators", "max_depth"))
-    return scores.withColumn("best", rank == 1)
+    out = scores.withColumn("best", rank == 1).checkpoint()
+    for m in matrices.values():
+        m.unpersist()
+    return out
 
 
 def forecast_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
