@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.llm import hashlists
+from areastats.llm.selection import chosen_rows
 from areastats.session import new_run_dir
 from areastats.sources.files import write_parquet
 
@@ -117,7 +118,7 @@ def find_copies(documents: DataFrame, key: str, text: str) -> DataFrame:
         .mapInArrow(_spread, f"key {kind}, digest binary, suspect boolean"), f"{run}/marked")
     suspects = marked.filter("suspect").select("key", "digest")
     texts = (documents.select(F.col(key).alias("key"), content.alias("text"))
-             .join(suspects.select("key").distinct(), F.col("key").eqNullSafe(suspects["key"]), "left_semi"))
+             .join(suspects.select(F.col("key").alias("suspect")).distinct(), F.expr("key <=> suspect"), "left_semi"))
     # Grouping by the text itself compares all bytes; tasks send each text on once.
     groups = (texts.groupBy("text").agg(F.max("key").alias("keep"), F.count("*").alias("group_size"))
               .select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep", "group_size"))
@@ -132,18 +133,7 @@ def find_copies(documents: DataFrame, key: str, text: str) -> DataFrame:
 
 def drop_copies(documents: DataFrame, key: str, text: str) -> DataFrame:
     """The rows of ``documents`` that stay, with their columns."""
-    found = find_copies(documents, key, text).filter("group_size > 1").select("key", "kept", "digest")
-    found = write_parquet(found, f"{new_run_dir(documents.sparkSession, 'exact_dedup')}/copies")
-    digest = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-
-    def same(copies: DataFrame):
-        return documents[key].eqNullSafe(copies["key"]) & (digest == copies["digest"])
-
-    kept = found.filter("kept").select("key", "digest")
-    gone = found.filter("NOT kept").select("key", "digest")
-    again = gone.intersect(kept)
-    stay = documents.join(gone, same(gone), "left_anti")
-    if again.isEmpty():
-        return stay
-    # Some rows repeat key and text: of these one comes back.
-    return stay.unionByName(documents.join(again, same(again), "left_semi").dropDuplicates([key, text]))
+    found = find_copies(documents, key, text).filter("group_size > 1")
+    found = write_parquet(found.select("key", F.col("digest").alias("content"), "kept"),
+                          f"{new_run_dir(documents.sparkSession, 'exact_dedup')}/copies")
+    return chosen_rows(documents, found, key, F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.llm import bpe, exact_dedup, mixing, quality, sharding, url_rules
+from areastats.llm import (
+    bpe, exact_dedup, jaccard_join, language_model, main_text, mixing, page_layouts, quality, sharding, url_rules,
+)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # A word is a run of characters other than space and the control characters 9 to 13.
@@ -110,3 +112,34 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     base_failed, kept.
     """
     return _documents(spark, base_dir).select("doc_id", quality.judge(F.col("text")).alias("v")).select("doc_id", "v.*")
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page, without navigation, adverts, comments and the like.
+
+    Columns: page_id, url, text (empty if there is none), n_chars.
+    """
+    model = main_text.MainTextModel.train(page_layouts.example_pages())
+    pages = spark.read.parquet(f"{base_dir}/pages.parquet")
+    return pages.select("page_id", "url", main_text.extract_main_text(F.col("html"), model).alias("text")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document under an n-gram model of the corpus.
+
+    One document in seven, chosen by a hash of its id, is held out of the training;
+    another seventh teaches the mixture weights.  Columns: doc_id, held_out, n_tokens,
+    n_known, train_tokens, base_score, score.
+    """
+    part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
+    return language_model.score_texts(_documents(spark, base_dir), "doc_id", "text", part == 2, part == 3)
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles.
+
+    Columns: doc_id, n_shingles, component_id (smallest doc_id of the group), kept.
+    """
+    return jaccard_join.find_similar(_documents(spark, base_dir), "doc_id", "text").select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
