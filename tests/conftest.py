@@ -12,7 +12,7 @@ def spark():
     session = build_session("local[4]", "areastats-tests", 8, {
         "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     ensure_checkpoint_dir(session)
     yield session
 
