@@ -33,7 +33,8 @@ class CompressionBands:
 
     whole: tuple = (
         (256, 0.0, 2.10), (512, 1.15, 2.05), (1024, 1.28, 2.10), (2048, 1.45, 2.20), (4096, 1.60, 2.27),
-        (8192, 1.75, 2.40), (16384, 1.90, 2.50), (32768, 2.00, 2.57), (65536, 2.05, 2.62), (131072, 2.05, 2.65))
+        (8192, 1.75, 2.40), (16384, 1.90, 2.50), (32768, 2.00, 2.57), (65536, 2.05, 2.65), (131072, 2.05, 2.75),
+        (524288, 2.05, 2.95), (2097152, 2.05, 3.15))
     chunk_bytes: int = 4096
     chunk: tuple = (1.60, 2.33)
     level: int = 3

@@ -143,6 +143,8 @@ def ask(documents: DataFrame, columns: dict[str, str], text: str, questions: Cal
             [pa.array([name]), pa.array([0]), pa.array([-1]), empty, empty, pa.array([block.pack()], pa.binary()), *lists],
             head + list(columns))
         for q in questions(table, block):
+            if not len(q.hashes):
+                continue
             shift = q.bits - owner_bits
             owners, starts = np.unique(q.hashes >> np.uint64(shift), return_index=True)
             stops = np.append(starts[1:], len(q.hashes))

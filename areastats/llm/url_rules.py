@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Sorts before every character of a host, so that a host directly precedes its subdomains.
-LABEL_END = "\u0001"
+# Closes each label of a reversed host.  A host that has this character, or the one used to
+# mark it, gets both written out, so that no label ends early.
+LABEL_END, MARK = "\u0001", "\u0002"
 
 
 def url_host(url: Column) -> Column:
@@ -30,7 +31,8 @@ def url_path(url: Column) -> Column:
 
 
 def _reversed_host(host: Column) -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), LABEL_END), F.lit(LABEL_END))
+    plain = F.replace(F.replace(host, F.lit(MARK), F.lit(MARK + "b")), F.lit(LABEL_END), F.lit(MARK + "a"))
+    return F.concat(F.array_join(F.reverse(F.split(plain, r"\.")), LABEL_END), F.lit(LABEL_END))
 
 
 def rule_table(spark: SparkSession, rules: list[tuple[str, str]]) -> DataFrame:
