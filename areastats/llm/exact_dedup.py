@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.llm import hashlists
@@ -32,7 +32,7 @@ LEAST_OWNER_BITS = 5
 
 
 def _send(owner_bits: int):
-    """Turn batches (key, digest, fingerprint, part) into one row for each block and owner."""
+    """Turn batches (key, digest, row, fingerprint, part) into one row for each block and owner."""
     shift = np.uint64(FINGERPRINT_BITS - owner_bits)
 
     def messages(rows: pa.Table, number: int) -> pa.RecordBatch:
@@ -43,12 +43,12 @@ def _send(owner_bits: int):
         owners, starts = np.unique(values >> shift, return_index=True)
         stops = np.append(starts[1:], len(values))
         bounds = np.append(first[starts], len(prints)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(bounds, rows[name].combine_chunks()) for name in ("key", "digest")]
+        lists = [pa.ListArray.from_arrays(bounds, rows[name].combine_chunks()) for name in ("key", "digest", "row")]
         return pa.RecordBatch.from_arrays([
             pa.array([f"{rows['part'][0].as_py()}-{number}"] * len(owners)), pa.array(owners.astype(np.int64)),
             pa.array([hashlists.pack(values[a:b], int(o) << int(shift)) for a, b, o in zip(starts, stops, owners)]),
             pa.array([times[a:b].astype("<u4").tobytes() for a, b in zip(starts, stops)]), *lists],
-            ["block", "owner", "hashes", "times", "keys", "digests"])
+            ["block", "owner", "hashes", "times", "keys", "digests", "rows"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, number = [], 0, 0
@@ -89,8 +89,8 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             times = np.frombuffer(row["times"][0].as_py(), "<u4")
             bits = np.unpackbits(np.frombuffer(row["shared"][0].as_py(), np.uint8), count=len(times))
             yield pa.RecordBatch.from_arrays(
-                [row["keys"].flatten(), row["digests"].flatten(), pa.array(np.repeat(bits, times).astype(bool))],
-                ["key", "digest", "suspect"])
+                [row["keys"].flatten(), row["digests"].flatten(), row["rows"].flatten(),
+                 pa.array(np.repeat(bits, times).astype(bool))], ["key", "digest", "row", "suspect"])
 
 
 def find_copies(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -105,27 +105,27 @@ def find_copies(documents: DataFrame, key: str, text: str) -> DataFrame:
     prints = documents.select(
         F.col(key).alias("key"), F.unhex(F.sha2(content, 256)).alias("digest"),
         F.shiftrightunsigned(F.xxhash64(content), 64 - FINGERPRINT_BITS).alias("fingerprint"),
-        F.spark_partition_id().alias("part"))
+        F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("part"))
     owner_bits = max(LEAST_OWNER_BITS, (documents.count() // OWNER_ROWS).bit_length())
     kind = prints.schema["key"].dataType.simpleString()
     blocks = write_parquet(prints.mapInArrow(
         _send(owner_bits), f"block string, owner long, hashes binary, times binary, keys array<{kind}>, "
-        "digests array<binary>"), f"{run}/blocks")
+        "digests array<binary>, rows array<long>"), f"{run}/blocks")
     answers = (blocks.select("block", "owner", "hashes", "times").groupBy("owner")
                .applyInArrow(_answer(owner_bits), "block string, owner long, shared binary"))
     marked = write_parquet(
-        blocks.select("block", "owner", "times", "keys", "digests").join(answers, ["block", "owner"])
-        .mapInArrow(_spread, f"key {kind}, digest binary, suspect boolean"), f"{run}/marked")
-    suspects = marked.filter("suspect").select("key", "digest")
+        blocks.select("block", "owner", "times", "keys", "digests", "rows").join(answers, ["block", "owner"])
+        .mapInArrow(_spread, f"key {kind}, digest binary, row long, suspect boolean"), f"{run}/marked")
+    suspects = marked.filter("suspect").select("key", "digest", "row")
     texts = (documents.select(F.col(key).alias("key"), content.alias("text"))
              .join(suspects.select(F.col("key").alias("suspect")).distinct(), F.expr("key <=> suspect"), "left_semi"))
     # Grouping by the text itself compares all bytes; tasks send each text on once.
     groups = (texts.groupBy("text").agg(F.max("key").alias("keep"), F.count("*").alias("group_size"))
               .select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep", "group_size"))
-    repeat = Window.partitionBy("digest", "key").orderBy(F.lit(0))
-    found = (suspects.join(groups, "digest").withColumn("repeat", F.row_number().over(repeat))
-             .select("key", "keep", "group_size",
-                     (F.col("key").eqNullSafe(F.col("keep")) & (F.col("repeat") == 1)).alias("kept"), "digest"))
+    # Of rows that repeat the largest key, the last one stays.
+    last = suspects.groupBy("digest").agg(F.max(F.struct("key", "row")).alias("last"))
+    found = suspects.join(groups.join(last, "digest"), "digest").select(
+        "key", "keep", "group_size", (F.col("row") == F.col("last.row")).alias("kept"), "digest")
     alone = marked.filter("NOT suspect").select(
         "key", F.col("key").alias("keep"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
     return alone.unionByName(found)
