@@ -33,7 +33,7 @@ from areastats.sources.files import write_parquet
 SPARE_BITS = 6
 # Sets that a task searches at once.  A larger family is dealt over several tasks, which
 # take two parts of it each.
-FAMILY_BYTES = 48_000_000
+FAMILY_BYTES = 24_000_000
 
 
 def shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +159,8 @@ def find_similar(documents: DataFrame, key: str, text: str, words: int = 5, perc
         found = shingles(block, words)[1]
         yield Question.of(1, bits, found, [np.ones(len(found), bool)])
 
-    asked = write_parquet(token_blocks.ask(rows, {"key": kind, "row": "bigint"}, "text", questions, size), f"{run}/asked")
+    with token_blocks.small_batches(documents.sparkSession):
+        asked = write_parquet(token_blocks.ask(rows, {"key": kind, "row": "bigint"}, "text", questions, size), f"{run}/asked")
     marked = write_parquet(
         asked.filter("level = 0").select("block", "level", "words", "key", "row")
         .unionByName(token_blocks.total(asked, 1, {1: bits}, size), allowMissingColumns=True).groupBy("block")

@@ -146,7 +146,8 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
                 .append_column("distinct", pa.array([words.as_py()], pa.int64()))
                 .append_column("occurrences", pa.array([tokens.as_py()], pa.int64())))
 
-    asked = write_parquet(token_blocks.ask(rows, {"key": kind, "fold": "int"}, "text", questions, size), f"{run}/asked")
+    with token_blocks.small_batches(documents.sparkSession):
+        asked = write_parquet(token_blocks.ask(rows, {"key": kind, "fold": "int"}, "text", questions, size), f"{run}/asked")
     answered = write_parquet(
         asked.filter("level = 0").select("block", "level", "words", "key", "fold")
         .unionByName(token_blocks.total(asked, FOLDS, bits, size), allowMissingColumns=True).groupBy("block")

@@ -13,6 +13,7 @@ A-Z in lower case.  A null text counts as empty and has no words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm import hashlists
 
 # Text of one block, and text whose sequences one owner should add up.
-BLOCK_BYTES = 12_000_000
-OWNER_BYTES = 24_000_000
+BLOCK_BYTES = 6_000_000
+OWNER_BYTES = 12_000_000
 LEAST_OWNER_BITS = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -210,6 +211,19 @@ def gathered(answers: pa.Table, level: int, folds: int) -> list[np.ndarray]:
     return [np.concatenate([x[k] for x in parts]) if parts else np.zeros(0, np.int64) for k in range(folds)]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = BLOCK_BYTES) -> Iterator[None]:
+    """While this holds, a written table sends its rows to Python in batches of about
+    ``size`` bytes; the session's own limit suits short rows."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def text_size(documents: DataFrame, text: str) -> int:
     """Bytes of all texts."""
     return documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
