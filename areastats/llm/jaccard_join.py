@@ -152,32 +152,32 @@ def find_similar(documents: DataFrame, key: str, text: str, words: int = 5, perc
     rows = documents.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("content")).alias("key"),
                             F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    size = token_blocks.text_size(documents, text)
+    blocks = token_blocks.cut_blocks(rows, {"key": kind, "row": "bigint"}, "text", f"{run}/blocks")
+    size = token_blocks.text_size(blocks)
     bits = token_blocks.enough_bits(size, SPARE_BITS)
 
-    def questions(_: pa.Table, block: Block) -> Iterator[Question]:
+    def questions(block: Block, _: dict) -> Iterator[Question]:
         found = shingles(block, words)[1]
         yield Question.of(1, bits, found, [np.ones(len(found), bool)])
 
-    with token_blocks.small_batches(documents.sparkSession):
-        asked = write_parquet(token_blocks.ask(rows, {"key": kind, "row": "bigint"}, "text", questions, size), f"{run}/asked")
+    asked = token_blocks.ask(blocks, [], questions, size)
     marked = write_parquet(
-        asked.filter("level = 0").select("block", "level", "words", "key", "row")
+        blocks.select("block", F.lit(0).cast("long").alias("level"), "words", "key", "row")
         .unionByName(token_blocks.total(asked, 1, {1: bits}, size), allowMissingColumns=True).groupBy("block")
         .applyInArrow(_candidates(words, percent, bits), f"row long, key {kind}, n_shingles long, same binary, "
                                                          "shingles binary, starts array<long>"), f"{run}/marked")
     # Of equal sets only one looks for partners.
     open_ = marked.filter("same IS NOT NULL")
-    equal = write_parquet(open_.groupBy("same").agg(F.min("row").alias("first")), f"{run}/equal")
+    smallest = F.min(F.struct(F.col("key.key").isNull(), "key.key", "row")).alias("smallest")
+    equal = write_parquet(open_.groupBy("same").agg(F.min("row").alias("first"), smallest), f"{run}/equal")
     single = open_.join(equal.select(F.col("first").alias("row")), "row", "left_semi")
     members = single.select("row", "n_shingles", "shingles").join(_families(single, run), "row")
     links = _links(members, percent, run)
-    groups = (open_.select("row", "key", "same").join(equal, "same").join(
-        links.withColumnRenamed("row", "first"), "first", "left")
-        .select("row", "key", F.coalesce("linked", "first").alias("group")))
-    first = F.struct(F.col("key.key").isNull(), "key.key", "row")
-    smallest = groups.groupBy("group").agg(F.min(first).alias("smallest"))
-    found = groups.join(smallest, "group").select("row", "smallest")
+    groups = equal.join(links.withColumnRenamed("row", "first"), "first", "left").select(
+        "same", "smallest", F.coalesce("linked", "first").alias("group"))
+    of_group = groups.groupBy("group").agg(F.min("smallest").alias("smallest"))
+    of_text = groups.select("same", "group").join(of_group, "group").select("same", "smallest")
+    found = open_.select("row", "same").join(of_text, "same").select("row", "smallest")
     return marked.select("row", "key", "n_shingles").join(found, "row", "left").select(
         F.col("key.key").alias(key), "n_shingles",
         F.when(F.col("smallest").isNull(), F.col("key.key")).otherwise(F.col("smallest.key")).alias("component"),

@@ -26,9 +26,9 @@ from areastats.session import new_run_dir
 from areastats.sources.files import write_parquet
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
-# Bits beyond the number of n-grams: one in a million may share its hash.  Single words
-# have 64 bits.
-SPARE_BITS = 20
+# Bits beyond the number of n-grams: fewer than one in 60,000 share their hash.  Single
+# words have 64 bits.
+SPARE_BITS = 16
 # Expectation-maximisation sees probabilities rounded to a quarter of an octave.
 STEPS_PER_OCTAVE = 4
 UNSEEN = -1
@@ -127,12 +127,13 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
     fold = F.when(F.coalesce(held_out, F.lit(False)), HELD_OUT).when(F.coalesce(tuning, F.lit(False)), TUNING).otherwise(KEPT)
     rows = documents.select(F.col(key).alias("key"), fold.alias("fold"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    size = token_blocks.text_size(documents, text)
+    blocks = token_blocks.cut_blocks(rows, {"key": kind, "fold": "int"}, "text", f"{run}/blocks")
+    size = token_blocks.text_size(blocks)
     bits = {1: 64} | {level: token_blocks.enough_bits(size, SPARE_BITS) for level in range(2, order + 1)}
 
-    def questions(table: pa.Table, block: Block) -> Iterator[Question]:
+    def questions(block: Block, own: dict[str, np.ndarray]) -> Iterator[Question]:
         document, levels, _ = _ngrams(block, order)
-        of = table["fold"].to_numpy()[document]
+        of = own["fold"][document]
         for level, hashes in enumerate(levels, 1):
             yield Question.of(level, bits[level], hashes, [of == KEPT, of == TUNING])
 
@@ -146,10 +147,9 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
                 .append_column("distinct", pa.array([words.as_py()], pa.int64()))
                 .append_column("occurrences", pa.array([tokens.as_py()], pa.int64())))
 
-    with token_blocks.small_batches(documents.sparkSession):
-        asked = write_parquet(token_blocks.ask(rows, {"key": kind, "fold": "int"}, "text", questions, size), f"{run}/asked")
+    asked = token_blocks.ask(blocks, ["fold"], questions, size)
     answered = write_parquet(
-        asked.filter("level = 0").select("block", "level", "words", "key", "fold")
+        blocks.select("block", F.lit(0).cast("long").alias("level"), "words", "key", "fold")
         .unionByName(token_blocks.total(asked, FOLDS, bits, size), allowMissingColumns=True).groupBy("block")
         .applyInArrow(join, f"words binary, key array<{kind}>, fold array<int>, counts array<binary>, "
                             "distinct long, occurrences long"), f"{run}/answered")

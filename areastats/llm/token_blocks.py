@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm import hashlists
+from areastats.sources.files import write_parquet
 
 # Text of one block, and text whose sequences one owner should add up.
 BLOCK_BYTES = 6_000_000
@@ -87,12 +88,14 @@ class Block:
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    """Counts in one byte each; those from 255 on follow in full."""
-    return (np.array([len(counts)], "<u8").tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes()
-            + counts[counts >= 255].astype("<u8").tobytes())
+    """Counts in one byte each, those from 255 on in full after them, compressed."""
+    return zstandard.ZstdCompressor(level=1).compress(
+        np.array([len(counts)], "<u8").tobytes() + np.minimum(counts, 255).astype(np.uint8).tobytes()
+        + counts[counts >= 255].astype("<u8").tobytes())
 
 
 def unpack_counts(packed: bytes) -> np.ndarray:
+    packed = zstandard.ZstdDecompressor().decompress(packed)
     end = 8 + int(np.frombuffer(packed, "<u8", 1)[0])
     counts = np.frombuffer(packed[8:end], np.uint8).astype(np.int64)
     counts[counts == 255] = np.frombuffer(packed[end:], "<u8")
@@ -128,36 +131,19 @@ def enough_bits(text_bytes: int, spare: int) -> int:
     return min(64, max(text_bytes // 4, 1 << LEAST_OWNER_BITS).bit_length() + spare)
 
 
-def ask(documents: DataFrame, columns: dict[str, str], text: str, questions: Callable[[pa.Table, Block], list[Question]],
-        text_bytes: int) -> DataFrame:
-    """Cut ``documents`` into blocks.  For each block there is one row with its packed
-    words and the listed columns (name to type) as arrays, and rows for the owners."""
-    owner_bits = max(LEAST_OWNER_BITS, (text_bytes // OWNER_BYTES).bit_length())
-    fields = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
-
-    def rows(table: pa.Table, name: str) -> Iterator[pa.RecordBatch]:
-        block = Block.read(table[text].combine_chunks())
+def cut_blocks(documents: DataFrame, columns: dict[str, str], text: str, folder: str) -> DataFrame:
+    """Cut ``documents`` into blocks and store them in ``folder``: one row for each block with
+    its name, its packed ``words``, the bytes of its texts and the listed columns (name to
+    type) as arrays."""
+    def row(held: list[pa.RecordBatch], size: int, number: int) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
         arrays = [table[c].combine_chunks() for c in columns]
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in arrays]
-        empty = pa.nulls(1, pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([name]), pa.array([0]), pa.array([-1]), empty, empty, pa.array([block.pack()], pa.binary()), *lists],
-            head + list(columns))
-        for q in questions(table, block):
-            if not len(q.hashes):
-                continue
-            shift = q.bits - owner_bits
-            owners, starts = np.unique(q.hashes >> np.uint64(shift), return_index=True)
-            stops = np.append(starts[1:], len(q.hashes))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([name] * len(owners)), pa.array([q.level] * len(owners), pa.int64()), pa.array(owners.astype(np.int64)),
-                pa.array([hashlists.pack(q.hashes[a:b], int(o) << shift) for a, b, o in zip(starts, stops, owners)], pa.binary()),
-                pa.array([pack_counts(np.concatenate([c[a:b] for c in q.counts])) for a, b in zip(starts, stops)], pa.binary()),
-                pa.nulls(len(owners), pa.binary()), *[pa.nulls(len(owners), x.type) for x in lists]], head + list(columns))
-
-    head = ["block", "level", "owner", "hashes", "counts", "words"]
-
-    def cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pa.RecordBatch.from_arrays([
+            pa.array([f"{TaskContext.get().partitionId()}-{number}"]), pa.array([size]),
+            pa.array([Block.read(table[text].combine_chunks()).pack()], pa.binary()),
+            *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in arrays]], ["block", "bytes", "words", *columns])
+
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, number = [], 0, 0
         for batch in batches:
             ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
@@ -169,20 +155,56 @@ def ask(documents: DataFrame, columns: dict[str, str], text: str, questions: Cal
                 size += int(ends[stop - 1] - done)
                 start = stop
                 if size >= BLOCK_BYTES:
-                    yield from rows(pa.Table.from_batches(held), f"{TaskContext.get().partitionId()}-{number}")
+                    yield row(held, size, number)
                     held, size, number = [], 0, number + 1
         if held:
-            yield from rows(pa.Table.from_batches(held), f"{TaskContext.get().partitionId()}-{number}")
+            yield row(held, size, number)
+
+    fields = "".join(f", {name} array<{kind}>" for name, kind in columns.items())
+    with small_batches(documents.sparkSession):
+        return write_parquet(documents.select(*columns, text).mapInArrow(
+            cut_up, f"block string, bytes long, words binary{fields}"), folder)
+
+
+def text_size(blocks: DataFrame) -> int:
+    """Bytes of all texts."""
+    return blocks.agg(F.sum("bytes")).first()[0] or 0
+
 
-    return documents.select(*columns, text).mapInArrow(
-        cut_into_blocks, f"block string, level long, owner long, hashes binary, counts binary, words binary, {fields}")
+def _owner_bits(text_bytes: int) -> int:
+    return max(LEAST_OWNER_BITS, (text_bytes // OWNER_BYTES).bit_length())
+
+
+def ask(blocks: DataFrame, columns: list[str], questions: Callable[[Block, dict[str, np.ndarray]], Iterator[Question]],
+        text_bytes: int) -> DataFrame:
+    """The questions of all blocks, in rows for the owners.  ``questions`` gets a block and the
+    listed columns."""
+    owner_bits = _owner_bits(text_bytes)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                own = {c: batch[c][k].values.to_numpy(zero_copy_only=False) for c in columns}
+                for q in questions(Block.unpack(batch["words"][k].as_py()), own):
+                    shift = q.bits - owner_bits
+                    owners, starts = np.unique(q.hashes >> np.uint64(shift), return_index=True)
+                    stops = np.append(starts[1:], len(q.hashes))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([batch["block"][k].as_py()] * len(owners), pa.string()),
+                        pa.array([q.level] * len(owners), pa.int64()), pa.array(owners.astype(np.int64)),
+                        pa.array([hashlists.pack(q.hashes[a:b], int(o) << shift) for a, b, o in zip(starts, stops, owners)], pa.binary()),
+                        pa.array([pack_counts(np.concatenate([c[a:b] for c in q.counts])) for a, b in zip(starts, stops)], pa.binary())],
+                        ["block", "level", "owner", "hashes", "counts"])
+
+    return blocks.select("block", "words", *columns).mapInArrow(
+        rows, "block string, level long, owner long, hashes binary, counts binary")
 
 
 def total(asked: DataFrame, folds: int, bits: dict[int, int], text_bytes: int) -> DataFrame:
     """Answers of the owners: for each row sent to them the counts of the whole corpus,
     fold by fold.  ``distinct`` and ``occurrences`` sum up to the number of sequences of a
     level that some fold has, and to how often."""
-    owner_bits = max(LEAST_OWNER_BITS, (text_bytes // OWNER_BYTES).bit_length())
+    owner_bits = _owner_bits(text_bytes)
 
     def answer(sent: pa.Table) -> pa.Table:
         start = sent["owner"][0].as_py() << (bits[sent["level"][0].as_py()] - owner_bits)
@@ -200,7 +222,7 @@ def total(asked: DataFrame, folds: int, bits: dict[int, int], text_bytes: int) -
             "distinct": pa.array([int((everywhere > 0).sum()), *rest], pa.int64()),
             "occurrences": pa.array([int(everywhere.sum()), *rest], pa.int64())})
 
-    return (asked.filter("level > 0").select("block", "level", "owner", "hashes", "counts").groupBy("level", "owner")
+    return (asked.groupBy("level", "owner")
             .applyInArrow(answer, "block string, level long, owner long, counts binary, distinct long, occurrences long"))
 
 
@@ -222,8 +244,3 @@ def small_batches(spark: SparkSession, size: int = BLOCK_BYTES) -> Iterator[None
         yield
     finally:
         spark.conf.set(name, before)
-
-
-def text_size(documents: DataFrame, text: str) -> int:
-    """Bytes of all texts."""
-    return documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
