@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # How byte-level vocabularies split a text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Entries a worker remembers before it starts afresh: they save time, not results.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 650_000
 REMEMBERED_PAIRS = 1_000_000
 NEVER = 1 << 62
 
@@ -71,7 +71,8 @@ class BytePairCoder:
         self._special_pattern = (regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
                                  if longest_first else None)
         self._split = regex.compile(WORDS).findall
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._width = 1 + max(self.token_bytes)
+        self._pairs: dict[int, bool] = {}  # by left token * width + right token
         self._words: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -98,30 +99,29 @@ class BytePairCoder:
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of one word as little-endian unsigned 32-bit integers."""
-        text = word.encode().decode("latin-1")
-        last = [(-1, 0)] * (len(text) + 1)
-        pairs, settled = self._pairs, 0
-        for end, match in self._automaton.iter(text):
-            end += 1
+        text = word if word.isascii() else word.encode().decode("latin-1")
+        # Last token of the prefix that ends at each byte, times the width, and its length.
+        last, lengths = [0] * len(text), [0] * len(text)
+        pairs, width, settled = self._pairs, self._width, -1
+        for end, (token, length) in self._automaton.iter(text):
             if end == settled:
                 continue
-            token, length = match
-            if length < end:
-                pair = last[end - length][0], token
+            if length <= end:
+                pair = last[end - length] + token
                 fits = pairs.get(pair)
                 if fits is None:
-                    fits = pairs[pair] = self._stay_apart(*pair)
+                    fits = pairs[pair] = self._stay_apart(*divmod(pair, width))
                 if not fits:
                     continue
-            last[end] = match
+            last[end] = token * width
+            lengths[end] = length
             settled = end
         if len(pairs) > REMEMBERED_PAIRS:
             pairs.clear()
-        ids, at = [], len(text)
-        while at:
-            token, length = last[at]
-            ids.append(token)
-            at -= length
+        ids, at = [], len(text) - 1
+        while at >= 0:
+            ids.append(last[at] // width)
+            at -= lengths[at]
         ids.reverse()
         return array("I", ids).tobytes()
 
