@@ -97,7 +97,8 @@ def learn_weights(buckets: np.ndarray, probabilities: np.ndarray, times: np.ndar
 
 def _counted(row: dict, order: int, bits: dict[int, int]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """For every token of a block: its document, whether a text begins there, and the
-    counts of its n-grams by order, with a row for each fold."""
+    counts of its n-grams by order: in all training documents and, for tokens of tuning
+    documents, in those."""
     document, levels, first = _ngrams(Block.unpack(row["words"]), order)
     counts = []
     for level, (hashes, packed) in enumerate(zip(levels, row["counts"]), 1):
@@ -161,9 +162,12 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
         for row in _rows(batches):
             document, first, counts = _counted(row, order, bits)
             tuned = np.array(row["fold"])[document] == TUNING
-            kept = [x[KEPT] for x in counts]
-            probabilities, seen = _estimates(kept, first, kept[0][-1], tokens)
-            kinds, times = np.unique(np.column_stack([_bucket(seen), *map(_step, probabilities)])[tuned], axis=0, return_counts=True)
+            if not tuned.any():
+                continue
+            kept = [(every - own)[tuned] for every, own in counts]
+            # The last token of a document is its end, which occurs once in each.
+            probabilities, seen = _estimates(kept, first[tuned], kept[0][-1], tokens)
+            kinds, times = np.unique(np.column_stack([_bucket(seen), *map(_step, probabilities)]), axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(list(kinds), pa.list_(pa.int64())), pa.array(times)], ["kind", "times"])
 
     # Buckets and rounded probabilities bound the number of kinds, whatever the corpus.
@@ -177,7 +181,7 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             document, first, counts = _counted(row, order, bits)
-            every = [x.sum(0) for x in counts]
+            every = [x[0] for x in counts]
             probabilities, seen = _estimates(every, first, every[0][-1], tokens)
             mixed = weights[_bucket(seen)]
             chance = mixed[:, 0] / (known + 1) + sum(mixed[:, k] * p for k, p in enumerate(probabilities, 1))

@@ -74,8 +74,9 @@ class Block:
                      pd.util.hash_array(distinct, categorize=False))
 
     def pack(self) -> bytes:
-        parts = [self.lengths.astype("<i8").tobytes(), self.words.astype("<i4").tobytes(),
-                 self.hashes.astype("<u8").tobytes()]
+        # Bytes of equal weight stand together, which compresses better.
+        words = self.words.astype("<i4").view(np.uint8).reshape(-1, 4).T
+        parts = [self.lengths.astype("<i8").tobytes(), words.tobytes(), self.hashes.astype("<u8").tobytes()]
         sizes = np.array([len(x) for x in parts], "<i8").tobytes()
         return zstandard.ZstdCompressor(level=1).compress(sizes + b"".join(parts))
 
@@ -83,7 +84,8 @@ class Block:
     def unpack(packed: bytes) -> Block:
         data = zstandard.ZstdDecompressor().decompress(packed)
         a, b, _ = np.frombuffer(data, "<i8", 3)
-        return Block(np.frombuffer(data[24:24 + a], "<i8"), np.frombuffer(data[24 + a:24 + a + b], "<i4"),
+        words = np.frombuffer(data[24 + a:24 + a + b], np.uint8).reshape(4, -1)
+        return Block(np.frombuffer(data[24:24 + a], "<i8"), np.ascontiguousarray(words.T).view("<i4").ravel(),
                      np.frombuffer(data[24 + a + b:], "<u8"))
 
 
@@ -201,8 +203,9 @@ def ask(blocks: DataFrame, columns: list[str], questions: Callable[[Block, dict[
 
 
 def total(asked: DataFrame, folds: int, bits: dict[int, int], text_bytes: int) -> DataFrame:
-    """Answers of the owners: for each row sent to them the counts of the whole corpus,
-    fold by fold.  ``distinct`` and ``occurrences`` sum up to the number of sequences of a
+    """Answers of the owners: for each row sent to them the counts of the whole corpus, then
+    those of each fold but the first, for the sequences that the block has in that fold
+    (0 for others, which it doesn't need).  ``distinct`` and ``occurrences`` sum up to the number of sequences of a
     level that some fold has, and to how often."""
     owner_bits = _owner_bits(text_bytes)
 
@@ -214,8 +217,9 @@ def total(asked: DataFrame, folds: int, bits: dict[int, int], text_bytes: int) -
         own = [unpack_counts(x.as_py()).reshape(folds, -1) for x in sent["counts"]]
         sums = [np.bincount(at, weights=np.concatenate([x[k] for x in own]), minlength=len(values)).astype(np.int64)
                 for k in range(folds)]
-        back = [np.split(x[at], ends) for x in sums]
         everywhere, rest = sum(sums), [0] * (len(lists) - 1)
+        asked_for = [np.concatenate([x[k] for x in own]) > 0 for k in range(folds)]
+        back = [np.split(everywhere[at], ends), *[np.split(sums[k][at] * asked_for[k], ends) for k in range(1, folds)]]
         return pa.table({
             "block": sent["block"], "level": sent["level"], "owner": sent["owner"],
             "counts": pa.array([pack_counts(np.concatenate(x)) for x in zip(*back)], pa.binary()),
@@ -227,7 +231,7 @@ def total(asked: DataFrame, folds: int, bits: dict[int, int], text_bytes: int) -
 
 
 def gathered(answers: pa.Table, level: int, folds: int) -> list[np.ndarray]:
-    """Counts of one level for a block, by fold, in the order of its question."""
+    """Counts of one level for a block, as ``total`` gives them, in the order of its question."""
     mine = answers.filter(pc.equal(answers["level"], level)).sort_by("owner")["counts"]
     parts = [unpack_counts(x.as_py()).reshape(folds, -1) for x in mine]
     return [np.concatenate([x[k] for x in parts]) if parts else np.zeros(0, np.int64) for k in range(folds)]
