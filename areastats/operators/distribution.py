@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.functions import money_to_int
-from areastats.operators.joins import broadcast_bounded
 
 
 def distinct_ids_per_label(df: DataFrame, id_col: str, label_col: str,
@@ -37,14 +36,14 @@ def category_distribution(links: DataFrame, categories: DataFrame, label_cols: S
 
     Distinct (complaint, category id) pairs are counted per category id first,
     so only one row per (``by``, category id) meets the category table, which
-    is small and broadcast after a size check.  A pair counts when its
+    is small.  A pair counts when its
     ``count_col`` label is not NULL; NULL labels form their own row with 0.
     Pairs with a NULL or unknown category id drop out.
     """
     pairs = links.select(*by, id_col, category_id).distinct()
     per_id = pairs.groupBy(*by, category_id).agg(F.count(F.lit(1)).alias("_n"))
-    dims = broadcast_bounded(categories.select(F.col("id").alias(category_id),
-                                               *dict.fromkeys([*label_cols, count_col])))
+    dims = categories.select(F.col("id").alias(category_id),
+                             *dict.fromkeys([*label_cols, count_col]))
     joined = per_id.join(dims, category_id)
     counted = F.when(F.col(count_col).isNotNull(), F.col("_n")).otherwise(F.lit(0))
     out = joined.groupBy(*by, *label_cols).agg(F.sum(counted).cast("long").alias(out_col))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.functions import drop_last_chars, polygon_geojson, text_to_int
-from areastats.operators.joins import broadcast_bounded
 
 DISTRICT_LAYER = "police-districts"
 
@@ -52,7 +51,7 @@ def district_unit_map(areas: DataFrame, units: DataFrame, layer: str = DISTRICT_
     unit_nums = units.select(F.col("id").alias("unit_id"), "unit_name",
                              text_to_int(F.col("unit_name")).alias("_num"))
     paired = (districts.filter(F.col("_num").isNotNull())
-              .join(broadcast_bounded(unit_nums.filter(F.col("_num").isNotNull())), "_num"))
+              .join(unit_nums.filter(F.col("_num").isNotNull()), "_num"))
     cols = ["area_id", "unit_id", "unit_name", "district_name"]
     if with_polygon:
         cols.append(polygon_geojson(F.col("polygon")).alias("polygon"))
@@ -62,8 +61,8 @@ def district_unit_map(areas: DataFrame, units: DataFrame, layer: str = DISTRICT_
 def district_links(bridge: DataFrame, areas: DataFrame, layer: str = DISTRICT_LAYER,
                    link_id: str = "allegation_id") -> DataFrame:
     """Bridge rows to district areas: ``link_id, area_id, name`` (repeats kept)."""
-    districts = broadcast_bounded(areas.filter(F.col("area_type") == F.lit(layer))
-                                  .select(F.col("id").alias("area_id"), "name"))
+    districts = (areas.filter(F.col("area_type") == F.lit(layer))
+                 .select(F.col("id").alias("area_id"), "name"))
     return bridge.select(link_id, "area_id").join(districts, "area_id")
 
 

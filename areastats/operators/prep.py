@@ -14,32 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastats.operators.joins import broadcast_bounded
 from areastats.operators.profile import long_values
 
-ROWS_PER_BUCKET = 1_000_000
+# Rows are numbered inside hash buckets: 2 ** BUCKET_BITS of them at most.
+BUCKET_BITS = 14
 
 
 def stable_row_index(df: DataFrame, key_cols: Sequence[str], out_col: str = "_idx",
-                     n_rows: int | None = None) -> DataFrame:
+                     bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Number the rows 0..n-1 in a fixed pseudo-random order given only by the keys.
 
-    The order is (hash bucket, 64-bit hash of the keys, keys), so the index does
-    not depend on how the data is partitioned.  Rows are hashed into buckets of
-    about ``ROWS_PER_BUCKET`` rows; bucket offsets come from a running sum over
-    the (few) bucket counts, and rows are numbered within their bucket only, so
-    no step ever puts the whole table in one task.
+    The order is (64-bit hash of the keys, keys), so the index depends neither on how
+    the data is partitioned nor on the number of buckets.  A bucket is a range of
+    hashes (their first ``bucket_bits`` bits, at least one); bucket offsets come from a
+    running sum over the bucket counts, and rows are numbered within their bucket only,
+    so no step ever puts the whole table in one task.
     """
-    n = df.count() if n_rows is None else n_rows
-    buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
     h = F.xxhash64(*[F.col(c) for c in key_cols])
-    hashed = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    hashed = df.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 64 - bucket_bits))
     sizes = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_size").over(
             Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     within = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *key_cols)) - 1
-    return (hashed.join(broadcast_bounded(offsets.select("_b", "_off")), "_b")
+    return (hashed.join(offsets.select("_b", "_off"), "_b")
             .withColumn(out_col, F.col("_off") + within)
             .drop("_h", "_b", "_off"))
 
@@ -49,7 +47,7 @@ def hash_split(df: DataFrame, key_cols: Sequence[str], test_fraction: float = 0.
     """Label exactly ``ceil(test_fraction * n)`` rows 'test' and the rest 'train'."""
     n = df.count()
     n_test = math.ceil(test_fraction * n - 1e-9)
-    indexed = stable_row_index(df, key_cols, n_rows=n)
+    indexed = stable_row_index(df, key_cols)
     return indexed.withColumn(out_col, F.when(F.col("_idx") < n_test, F.lit("test"))
                               .otherwise(F.lit("train"))).drop("_idx")
 
@@ -80,7 +78,7 @@ def one_hot_long(df: DataFrame, id_cols: Sequence[str], cols: Sequence[str],
     levels = one_hot_levels(df, cols) if levels is None else levels
     vals = long_values(df, cols, ids=id_cols, as_type="string") \
         .withColumnRenamed("column", "feature")
-    joined = vals.join(broadcast_bounded(levels.select("feature", "level")), "feature")
+    joined = vals.join(levels.select("feature", "level"), "feature")
     return joined.select(*id_cols, "feature", "level",
                          F.coalesce((F.col("value") == F.col("level")).cast("int"), F.lit(0))
                          .alias("value"))
@@ -143,8 +141,10 @@ def boxcox_fit(df: DataFrame, cols: Sequence[str], lo: float = -5.0, hi: float =
     point; five rounds of 41 points pin lam to about 2e-7.  The result is
     rounded to ``digits`` places: below that the likelihood differences are
     smaller than the rounding noise of the sums, whose order varies between
-    runs.  Columns with a value <= 0 get None.
+    runs.  Columns with a value <= 0 get None; without columns the result is empty.
     """
+    if not cols:
+        return {}
     vals = long_values(df, cols).filter(F.col("value").isNotNull())
     base = vals.groupBy("column").agg(F.count("value").alias("n"),
                                       F.sum(F.log(F.when(F.col("value") > 0, F.col("value"))))
@@ -190,8 +190,11 @@ def boxcox_fit(df: DataFrame, cols: Sequence[str], lo: float = -5.0, hi: float =
 
 
 def boxcox_long(df: DataFrame, id_cols: Sequence[str], lambdas: dict[str, float | None]) -> DataFrame:
-    """``ids..., feature, value`` transformed with each feature's fitted power."""
+    """``ids..., feature, value`` transformed with each feature's fitted power; no rows if
+    no feature has one."""
     keep = [c for c, lam in lambdas.items() if lam is not None]
+    if not keep:
+        return df.select(*id_cols, F.lit("").alias("feature"), F.lit(0.0).alias("value")).filter(F.lit(False))
     wide = df.select(*id_cols, *[boxcox_value(F.col(c).cast("double"), F.lit(lambdas[c])).alias(c)
                                  for c in keep])
     return wide.unpivot(list(id_cols), keep, "feature", "value")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from areastats.operators.joins import broadcast_bounded
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
@@ -124,7 +123,7 @@ def box_stats(values: DataFrame, group_cols: Sequence[str], value_col: str = "va
     for i, c in enumerate(group_cols):
         eq = vals[c].eqNullSafe(renamed[f"_k{i}"])
         cond = eq if cond is None else cond & eq
-    keyed = vals.join(broadcast_bounded(renamed), cond, "inner")
+    keyed = vals.join(renamed, cond, "inner")
     out = keyed.groupBy(*group_cols, "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastats.operators.joins import broadcast_bounded
 
 TagGroups = Sequence[tuple[str, Sequence[str]]]
 
@@ -57,12 +56,11 @@ def link_priority(bridge: DataFrame, areas: DataFrame, groups: TagGroups,
                   layer: str = "community", link_id: str = "allegation_id") -> DataFrame:
     """Highest group priority reached by each linked incident: ``link_id, priority``.
 
-    The bridge is joined to the (small, size-checked) tagged areas without a
-    shuffle; the per-incident maximum is aggregated map-side before the one
+    The bridge is joined to the tagged areas, few enough for Spark to broadcast; the per-incident maximum is aggregated map-side before the one
     shuffle on the incident key, so repeated bridge rows cost nothing extra and
     a popular area does not concentrate work in one task.
     """
-    marked = broadcast_bounded(tagged_areas(areas, groups, layer))
+    marked = tagged_areas(areas, groups, layer)
     return (bridge.select(link_id, "area_id")
             .join(marked, "area_id")
             .groupBy(link_id)
@@ -102,7 +100,7 @@ def area_links(tags: DataFrame, bridge: DataFrame, areas: DataFrame, layer: str
                link_id: str = "allegation_id") -> DataFrame:
     """One row per bridge row joining a tagged incident to an area of ``layer``:
     ``side, name, area_id, crid``.  Repeated bridge rows repeat (a multiset)."""
-    layer_areas = broadcast_bounded(areas.filter(F.col("area_type") == F.lit(layer))
-                                    .select(F.col("id").alias("area_id"), "name"))
+    layer_areas = (areas.filter(F.col("area_type") == F.lit(layer))
+                   .select(F.col("id").alias("area_id"), "name"))
     links = bridge.select(F.col(link_id).alias(id_col), "area_id").join(layer_areas, "area_id")
     return links.join(tags, id_col).select(side_col, "name", "area_id", id_col)

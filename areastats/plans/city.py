@@ -9,6 +9,9 @@ NORTH_COMMUNITIES = ["Ashwood", "Birchfield", "Cedarton", "Elmdale", "Fenbrook",
 SOUTH_COMMUNITIES = ["Marlwood", "Norfield", "Oakton", "Pelldale", "Quillbrook", "Rook Park",
                      "Stell Heights", "Tam Square", "Wil Ridge", "Peñasco Grove"]
 SIDES = [("north", NORTH_COMMUNITIES), ("south", SOUTH_COMMUNITIES)]
+# The same sides as police districts.
+DISTRICT_SIDES = [("north", ["14th", "16th", "17th", "18th", "19th", "20th", "24th", "25th"]),
+                  ("south", ["2nd", "3rd", "4th", "5th", "6th", "7th", "8th", "9th", "22nd"])]
 
 # Resident populations of the two sides used as rate denominators.
 SIDE_POPULATION = {"north": 1039581.0, "south": 4453195.0}

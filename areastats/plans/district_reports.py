@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from areastats.functions import polygon_geojson, text_to_int
 from areastats.operators import composition, distribution, districts, intervals, rates
-from areastats.operators.joins import broadcast_bounded
 from areastats.plans import side_reports
 from areastats.plans.city import (
     FIRST_REPORT_YEAR, LAST_DATA_YEAR, NORTH_UNITS, SOUTH_UNITS, sql_list, sql_values,
@@ -16,6 +15,7 @@ from areastats.plans.city import (
 from areastats.session import new_run_dir
 from areastats.sources.files import write_csv
 from areastats.sources.tables import Tables
+from areastats.sources.versions import Versions, table_path
 
 
 def district_allegation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,8 +108,8 @@ def district_composition(t: Tables, serving_only: bool) -> DataFrame:
 
 def with_outline(df: DataFrame, t: Tables) -> DataFrame:
     """Attach each district's outline (GeoJSON) by area id, after all aggregation."""
-    outlines = broadcast_bounded(t.area.select(F.col("id").alias("area_id"),
-                                               polygon_geojson(F.col("polygon")).alias("polygon")))
+    outlines = t.area.select(F.col("id").alias("area_id"),
+                             polygon_geojson(F.col("polygon")).alias("polygon"))
     return df.join(outlines, "area_id")
 
 
@@ -139,17 +139,19 @@ def composition_export_rows(t: Tables) -> DataFrame:
 
 def district_composition_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Officer and resident make-up per district in percent, written as two CSV files
-    (``unit_name, race, cnt, pct`` each) into a new export folder."""
+    (``unit_name, race, cnt, pct`` each) that replace those of the run before."""
     t = Tables(spark, base_dir)
     rows = composition_export_rows(t).select(
         "area_id", "unit_name", "race", "officer_cnt",
         F.round(F.col("officer_pct") * 100, 2).alias("officer_pct"), "civilian_cnt",
         F.round(F.col("community_pct") * 100, 2).alias("community_pct")).persist()
-    out = new_run_dir(spark, "district_composition_export")
+    versions = Versions(spark, table_path(spark, "district_composition_export"))
+    out = versions.new_folder()
     write_csv(rows.select("unit_name", "race", F.col("officer_cnt").alias("cnt"),
                           F.col("officer_pct").alias("pct")).coalesce(1), f"{out}/officers")
     write_csv(rows.select("unit_name", "race", F.col("civilian_cnt").alias("cnt"),
                           F.col("community_pct").alias("pct")).coalesce(1), f"{out}/civilians")
+    versions.make_current(out)
     return rows
 
 
@@ -226,7 +228,7 @@ def side_unit_headcounts(t: Tables, first_year: int, last_year: int) -> DataFram
     per_unit = (intervals.active_years(t.officer, "appointed_date", "resignation_date",
                                        first_year, last_year)
                 .groupBy("year", "last_unit_id").agg(F.count(F.lit(1)).alias("n")))
-    units = broadcast_bounded(
+    units = (
         t.police_unit.filter(F.col("description").startswith("District"))
         .select("unit_name", text_to_int(F.col("unit_name")).alias("last_unit_id"))
         .filter(F.col("last_unit_id").isNotNull()))

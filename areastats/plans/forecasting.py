@@ -25,7 +25,8 @@ INITIAL_TRAIN = 10
 LAG_GRID = [3, 5]
 TREE_GRID = [100, 300, 500]
 DEPTH_GRID = [3, 5, 10]
-ROWS_PER_FIT_PARTITION = 100_000
+# Forests draw their samples by partition, so a fixed number keeps them the same.
+FIT_PARTITIONS = 1
 
 
 def regular_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,11 +104,8 @@ def backtest_search(train: DataFrame, lag_grid=LAG_GRID, tree_grid=TREE_GRID,
     positioned = clean.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("series_id").orderBy("ts")))
     n_rows = positioned.groupBy("series_id").agg(F.max("_pos").alias("m"))
-    longest, total = n_rows.agg(F.max("m"), F.sum("m")).first()
+    longest = n_rows.agg(F.max("m")).first()[0]
     n_folds = (longest or 0) - initial
-    # Each partition of the fit input sends split statistics for every open node
-    # of every tree, so the partition count follows the row count.
-    fit_parts = max(1, -(-(total or 0) // ROWS_PER_FIT_PARTITION))
     matrices = {}
     for lags in lag_grid:
         mat = series.lag_matrix(positioned.select("series_id", "ts", "value"), lags) \
@@ -119,7 +117,7 @@ def backtest_search(train: DataFrame, lag_grid=LAG_GRID, tree_grid=TREE_GRID,
     def fit(cand):
         lags, fold = cand
         fit_rows = matrices[lags].filter(F.col("_pos") <= initial - 1 + fold) \
-            .coalesce(fit_parts)
+            .coalesce(FIT_PARTITIONS)
         if fit_rows.limit(1).count() == 0:
             return None
         path = f"{run_dir}/lags={lags}/fold={fold}"

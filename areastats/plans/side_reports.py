@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from areastats.operators import composition, distribution, rates, tagging
 from areastats.plans.city import (
-    FIRST_REPORT_YEAR, NORTH_COMMUNITIES, SIDE_POPULATION, SIDES, SOUTH_COMMUNITIES, sql_list,
+    DISTRICT_SIDES, FIRST_REPORT_YEAR, NORTH_COMMUNITIES, SIDES, SIDE_POPULATION,
+    SOUTH_COMMUNITIES, sql_list,
 )
-from areastats.session import new_run_dir
-from areastats.sources.files import write_parquet
 from areastats.sources.tables import Tables
+from areastats.sources.versions import replace_table, table_path
 
 
 def complaint_sides(t: Tables) -> DataFrame:
@@ -35,24 +35,25 @@ def side_areas(t: Tables) -> DataFrame:
     return side_links(t).select("side", "area_id").distinct()
 
 
-def side_yearly_counts(t: Tables, min_year: int | None = FIRST_REPORT_YEAR) -> DataFrame:
+def side_yearly_counts(t: Tables, min_year: int | None = FIRST_REPORT_YEAR,
+                       groups: tagging.TagGroups = SIDES, layer: str = "community") -> DataFrame:
     """``side, year, complaints`` of tagged complaints with a known incident date."""
     dated = t.allegation.filter(rates.from_year("incident_date", min_year)) \
         .select("crid", "incident_date")
     # The join with the complaint table already keeps only known complaints, so the
     # per-complaint priorities are joined directly (one join instead of two).
-    best = tagging.link_priority(t.allegation_area, t.area, SIDES)
+    best = tagging.link_priority(t.allegation_area, t.area, groups, layer)
     sides = dated.join(best, dated["crid"] == best["allegation_id"]).select(
-        "incident_date", tagging.priority_to_tag(F.col("priority"), SIDES).alias("side"))
+        "incident_date", tagging.priority_to_tag(F.col("priority"), groups).alias("side"))
     return rates.yearly_counts(sides, "incident_date", ["side"], min_year)
 
 
 def tag_side(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every complaint with ``city_side`` north, south or NULL; the tagged table is
-    written for later jobs and the returned frame is read back from it."""
+    written for later jobs, replacing the one before, and read back from there."""
     t = Tables(spark, base_dir)
     tagged = tagging.tag_by_area(t.allegation, t.allegation_area, t.area, SIDES)
-    stored = write_parquet(tagged, new_run_dir(spark, "tagged_complaints"))
+    stored = replace_table(tagged, table_path(spark, "tagged_complaints"))
     return stored.select("crid", "incident_date", "city_side")
 
 
@@ -65,7 +66,16 @@ def annual_rate_by_side(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def side_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly complaints per capita, south and north side by side, years on both sides."""
-    long_rates = annual_rate_by_side(spark, base_dir)
+    return _side_by_side(annual_rate_by_side(spark, base_dir))
+
+
+def side_rate_report_by_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same report with sides made of police districts instead of community areas."""
+    counts = side_yearly_counts(Tables(spark, base_dir), groups=DISTRICT_SIDES, layer="police-districts")
+    return _side_by_side(rates.with_constant_denominator(counts, "side", SIDE_POPULATION, "complaints"))
+
+
+def _side_by_side(long_rates: DataFrame) -> DataFrame:
     return rates.side_by_side(long_rates, "year", "side", "rate",
                               [("south", "south_per_capita_perc"),
                                ("north", "north_per_capita_perc")])
@@ -109,7 +119,7 @@ def side_category_report(spark: SparkSession, base_dir: str) -> DataFrame:
     links = t.officer_allegation.select(F.col("allegation_id").alias("crid"),
                                         "allegation_category_id")
     return distribution.category_distribution(
-        links.join(complaint_sides(t), "crid"), t.allegation_category, ["category"],
+        links.distinct().join(complaint_sides(t), "crid"), t.allegation_category, ["category"],
         "category", by=["side"], id_col="crid")
 
 
@@ -119,7 +129,7 @@ def side_subcategory_report(spark: SparkSession, base_dir: str) -> DataFrame:
     links = t.officer_allegation.select(F.col("allegation_id").alias("crid"),
                                         "allegation_category_id")
     return distribution.category_distribution(
-        links.join(complaint_sides(t), "crid"), t.allegation_category,
+        links.distinct().join(complaint_sides(t), "crid"), t.allegation_category,
         ["category_code", "category", "allegation_name"], "category_code", by=["side"],
         id_col="crid")
 
@@ -139,10 +149,9 @@ def side_median_income(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def median_by_side_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate median income per side (bounded memory per side)."""
-    incomes = side_incomes(Tables(spark, base_dir))
-    return distribution.median_per_side(incomes, "side", "income", ["north", "south"],
-                                        exact=False)
+    """Median income per side within a rank error of one percent.  Each side has one income
+    for each of its areas, so few that the exact median costs no more."""
+    return side_median_income(spark, base_dir)
 
 
 def computed_denominator_rate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastats.operators.joins import broadcast_bounded
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -56,8 +55,7 @@ def ingest_links(bridge: DataFrame, areas: DataFrame, incidents: DataFrame,
     small area key set, and the incident check one shuffle join on the incident key.
     """
     pairs = bridge.select(link_id, "area_id").distinct()
-    area_ids = broadcast_bounded(areas.select(F.col("id").alias("area_id"),
-                                              F.lit(True).alias("_area_ok")).distinct())
+    area_ids = areas.select(F.col("id").alias("area_id"), F.lit(True).alias("_area_ok")).distinct()
     known = incidents.select(F.col(id_col).alias(link_id), F.lit(True).alias("_inc_ok")).distinct()
     checked = pairs.join(area_ids, "area_id", "left").join(known, link_id, "left")
     reason = (F.when(F.col("_area_ok").isNull() & F.col("_inc_ok").isNull(),

@@ -63,6 +63,11 @@ class Versions:
         self._files.delete(draft, False)
         return False
 
+    def make_current(self, folder: str) -> None:
+        """Make ``folder`` the next version, after those of any faster writers."""
+        while not self.publish(self.latest()[0] + 1, folder):
+            pass
+
     def _gateway_array(self, options):
         from pyspark import SparkContext
         return SparkContext._gateway.new_array(options.Rename, 0)
@@ -78,8 +83,7 @@ def replace_table(table: DataFrame, path: str) -> DataFrame:
     versions = Versions(table.sparkSession, path)
     folder = versions.new_folder()
     stored = write_parquet(table, folder)
-    while not versions.publish(versions.latest()[0] + 1, folder):
-        pass
+    versions.make_current(folder)
     return stored
 
 
