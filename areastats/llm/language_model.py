@@ -26,9 +26,9 @@ from areastats.session import new_run_dir
 from areastats.sources.files import write_parquet
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
-# Bits beyond the number of n-grams: fewer than one in 60,000 share their hash.  Single
-# words have 64 bits.
-SPARE_BITS = 16
+# Bits beyond the number of n-grams: fewer than one in 4,000 share their hash.  Single
+# words keep all bits of theirs.
+SPARE_BITS = 12
 # Expectation-maximisation sees probabilities rounded to a quarter of an octave.
 STEPS_PER_OCTAVE = 4
 UNSEEN = -1
@@ -130,7 +130,7 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
     kind = rows.schema["key"].dataType.simpleString()
     blocks = token_blocks.cut_blocks(rows, {"key": kind, "fold": "int"}, "text", f"{run}/blocks")
     size = token_blocks.text_size(blocks)
-    bits = {1: 64} | {level: token_blocks.enough_bits(size, SPARE_BITS) for level in range(2, order + 1)}
+    bits = {1: token_blocks.WORD_BITS} | {level: token_blocks.enough_bits(size, SPARE_BITS) for level in range(2, order + 1)}
 
     def questions(block: Block, own: dict[str, np.ndarray]) -> Iterator[Question]:
         document, levels, _ = _ngrams(block, order)

@@ -32,6 +32,8 @@ from areastats.sources.files import write_parquet
 BLOCK_BYTES = 6_000_000
 OWNER_BYTES = 12_000_000
 LEAST_OWNER_BITS = 5
+# Of a billion distinct words, fewer than one in 200,000 share such a hash.
+WORD_BITS = 48
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,22 +73,25 @@ class Block:
         coded = words.filter(pa.array(filled)).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).astype(object)
         return Block(np.diff(before[offsets - offsets[0]]), coded.indices.to_numpy().astype(np.int32),
-                     pd.util.hash_array(distinct, categorize=False))
+                     cut(pd.util.hash_array(distinct, categorize=False), WORD_BITS))
 
     def pack(self) -> bytes:
         # Bytes of equal weight stand together, which compresses better.
         words = self.words.astype("<i4").view(np.uint8).reshape(-1, 4).T
-        parts = [self.lengths.astype("<i8").tobytes(), words.tobytes(), self.hashes.astype("<u8").tobytes()]
+        hashes = self.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BITS // 8]
+        parts = [self.lengths.astype("<i8").tobytes(), words.tobytes(), hashes.tobytes()]
         sizes = np.array([len(x) for x in parts], "<i8").tobytes()
-        return zstandard.ZstdCompressor(level=1).compress(sizes + b"".join(parts))
+        return zstandard.ZstdCompressor(level=3).compress(sizes + b"".join(parts))
 
     @staticmethod
     def unpack(packed: bytes) -> Block:
         data = zstandard.ZstdDecompressor().decompress(packed)
         a, b, _ = np.frombuffer(data, "<i8", 3)
         words = np.frombuffer(data[24 + a:24 + a + b], np.uint8).reshape(4, -1)
+        hashes = np.frombuffer(data[24 + a + b:], np.uint8).reshape(-1, WORD_BITS // 8)
+        hashes = np.pad(hashes, ((0, 0), (0, 8 - WORD_BITS // 8)))
         return Block(np.frombuffer(data[24:24 + a], "<i8"), np.ascontiguousarray(words.T).view("<i4").ravel(),
-                     np.frombuffer(data[24 + a + b:], "<u8"))
+                     hashes.view("<u8").ravel())
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
