@@ -30,6 +30,13 @@ def active_between(df: DataFrame, start_col: str, end_col: str, lo, hi,
     return df.filter(overlaps(start_col, end_col, lo, hi, open_end_active))
 
 
+def first_year_served(start_col: str) -> F.Column:
+    """First year Y with ``start <= Y-12-31 00:00``."""
+    year = F.year(start_col)
+    last_day = F.make_timestamp_ntz(year, F.lit(12), F.lit(31), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(F.col(start_col) <= last_day, year).otherwise(year + 1)
+
+
 def active_years(df: DataFrame, start_col: str, end_col: str, first_year: int,
                  last_year: int, year_col: str = "year") -> DataFrame:
     """One row per input row and calendar year Y in ``[first_year, last_year]`` in which
@@ -38,10 +45,7 @@ def active_years(df: DataFrame, start_col: str, end_col: str, first_year: int,
     The years are generated per row from its own bounds (at most the width of
     the requested span), so no table of years is joined against every row.
     """
-    start_year = F.year(start_col)
-    first = F.when(F.col(start_col) <= F.make_timestamp_ntz(
-        start_year, F.lit(12), F.lit(31), F.lit(0), F.lit(0), F.lit(0)), start_year) \
-        .otherwise(start_year + 1)
+    first = first_year_served(start_col)
     last = F.coalesce(F.year(end_col), F.lit(last_year))
     lo = F.greatest(first, F.lit(first_year))
     hi = F.least(last, F.lit(last_year))

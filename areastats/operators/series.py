@@ -7,8 +7,6 @@ never has to leave its task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -103,100 +101,3 @@ def forecast_errors(predictions: DataFrame, test: DataFrame) -> DataFrame:
     return pairs.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.pow(F.col("value") - F.col("prediction"), 2)).alias("mse"))
-
-
-def lag_columns(k: int) -> list[str]:
-    return [f"lag_{i}" for i in range(1, k + 1)]
-
-
-def forest_forecast(train: DataFrame, lags: int, steps: int, num_trees: int = 100,
-                    max_depth: int = 10, seed: int = 123, model=None) -> tuple[DataFrame, object]:
-    """Recursive forecasts of every series from one random forest fitted on the pooled
-    lag matrix of all series (MLlib; features are the lags only).
-
-    The per-series state (its last ``lags`` values) is one small row per series;
-    each step predicts, shifts the lags and appends the prediction.
-    """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
-
-    clean = train.filter(F.col("value").isNotNull())
-    cols = lag_columns(lags)
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    if model is None:
-        data = assembler.transform(lag_matrix(clean, lags))
-        rf = RandomForestRegressor(labelCol="y", featuresCol="features", numTrees=num_trees,
-                                   maxDepth=max_depth, featureSubsetStrategy="all", seed=seed,
-                                   minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True)
-        model = rf.fit(data)
-    w = Window.partitionBy("series_id").orderBy(F.desc("ts"))
-    recent = clean.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= lags)
-    state = recent.groupBy("series_id").agg(
-        F.max("ts").alias("ts"),
-        *[F.max(F.when(F.col("_k") == i, F.col("value"))).alias(f"lag_{i}")
-          for i in range(1, lags + 1)]).dropna()
-    outputs = []
-    for step in range(1, steps + 1):
-        pred = model.transform(assembler.transform(state)).select(
-            "series_id", F.add_months("ts", 12).alias("ts"), *cols, "prediction")
-        outputs.append(pred.select("series_id", F.lit(step).alias("step"), "ts", "prediction"))
-        shifted = [F.col("prediction").alias("lag_1")] + [
-            F.col(f"lag_{i - 1}").alias(f"lag_{i}") for i in range(2, lags + 1)]
-        state = pred.select("series_id", "ts", *shifted).persist()
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out, model
-
-
-def forest_nodes(paths: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Node table of saved MLlib random forests.
-
-    ``paths`` are folders written by ``model.write().save`` whose last path parts
-    are ``key=value`` for every name in ``keys`` (for example ``.../lags=3/fold=2``).
-    Returns ``keys..., tree, node, prediction, left, right, feature, threshold``:
-    one row per node of every tree, children ``-1`` at leaves, continuous splits
-    sending ``features[feature] <= threshold`` to the left child.
-    """
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    raw = spark.read.parquet(*[f"{p}/data" for p in paths])
-    src = F.input_file_name()
-    key_cols = [F.regexp_extract(src, f"/{k}=(-?[0-9]+)/", 1).cast("int").alias(k) for k in keys]
-    node = F.col("nodeData")
-    return raw.select(*key_cols, F.col("treeID").alias("tree"), node["id"].alias("node"),
-                      node["prediction"].alias("prediction"),
-                      node["leftChild"].alias("left"), node["rightChild"].alias("right"),
-                      node["split"]["featureIndex"].alias("feature"),
-                      F.try_element_at(node["split"]["leftCategoriesOrThreshold"], F.lit(1))
-                      .alias("threshold"))
-
-
-def walk_forest(rows: DataFrame, nodes: DataFrame, keys: Sequence[str],
-                depths: Sequence[int]) -> DataFrame:
-    """Per-tree predictions of ``rows`` from every tree of their forest, cut at each depth.
-
-    ``rows`` carries ``keys`` naming its forest and a ``features`` array.  Each row
-    starts at the root of every tree of that forest and takes one step down per
-    round; ``pred_<d>`` is the prediction of the node reached after ``d`` steps
-    (or of the leaf reached earlier).  Greedy tree growth chooses each split from
-    the rows in that node alone, so a tree cut at depth ``d`` is exactly the tree
-    grown with ``maxDepth = d`` from the same bootstrap sample.
-    """
-    keys = list(keys)
-    step_nodes = nodes.select(*keys, "tree", "node", "prediction", "left", "right",
-                              "feature", "threshold")
-    roots = step_nodes.filter(F.col("node") == 0).select(*keys, "tree")
-    state = rows.join(roots, keys).withColumn("node", F.lit(0))
-    want = sorted(set(depths))
-    for d in range(0, max(want) + 1):
-        here = state.join(step_nodes, keys + ["tree", "node"])
-        if d in want:
-            here = here.withColumn(f"pred_{d}", F.col("prediction"))
-        go_left = F.try_element_at("features", F.col("feature") + 1) <= F.col("threshold")
-        nxt = (F.when(F.col("left") < 0, F.col("node"))
-               .when(go_left, F.col("left")).otherwise(F.col("right")))
-        state = here.withColumn("node", nxt).drop("prediction", "left", "right", "feature",
-                                                  "threshold")
-    return state.drop("node")

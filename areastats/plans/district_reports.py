@@ -13,7 +13,7 @@ from areastats.plans.city import (
     FIRST_REPORT_YEAR, LAST_DATA_YEAR, NORTH_UNITS, SOUTH_UNITS, sql_list, sql_values,
 )
 from areastats.session import new_run_dir
-from areastats.sources.files import write_csv
+from areastats.sources.files import read_csv, write_csv
 from areastats.sources.tables import Tables
 from areastats.sources.versions import Versions, table_path
 
@@ -248,9 +248,9 @@ def headcount_north_south(spark: SparkSession, base_dir: str, year: int = 2018)
 
 def rate_headcount_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per report year: both sides' complaint rates and district headcounts, written as
-    CSV with a header for the forecasting job."""
+    CSV with a header for the forecasting job and read back from there."""
     t = Tables(spark, base_dir)
-    report = side_reports.side_rate_report(spark, base_dir).persist()
+    report = side_reports.side_rate_report(spark, base_dir).checkpoint()
     span = report.agg(F.min("year"), F.max("year")).first()
     first, last = (span[0], span[1]) if span[0] is not None else (FIRST_REPORT_YEAR,
                                                                    LAST_DATA_YEAR)
@@ -259,8 +259,9 @@ def rate_headcount_series(spark: SparkSession, base_dir: str) -> DataFrame:
         "year", F.col("south_per_capita_perc").alias("south_cr_per_capita"),
         F.col("north_per_capita_perc").alias("north_cr_per_capita"),
         F.col("north").alias("north_police_count"), F.col("south").alias("south_police_count"))
-    write_csv(series.orderBy("year").coalesce(1), f"{new_run_dir(spark, 'rate_series')}/csv")
-    return series
+    path = f"{new_run_dir(spark, 'rate_series')}/csv"
+    write_csv(series.orderBy("year").coalesce(1), path)
+    return read_csv(spark, path, series.schema)
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

@@ -1,20 +1,18 @@
 """Forecasting jobs: yearly complaint-rate series per side, split at a cut date,
 lag matrices, expanding-window backtests, linear and random-forest recursive
-forecasts, their errors and a backtested parameter search."""
+forecasts, their errors and a backtested parameter search.  The same search forecasts
+the number of officers on each side."""
 
 from __future__ import annotations
 
-import itertools
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.functions import round_half_even
-from areastats.operators import series
+from areastats.operators import forests, series
 from areastats.plans import district_reports, side_reports
-from areastats.session import new_run_dir
 from areastats.sources.tables import Tables
+from areastats.sources.versions import replace_table, table_path
 
 CUT = "2014-01-01"
 LAGS = 6
@@ -25,8 +23,8 @@ INITIAL_TRAIN = 10
 LAG_GRID = [3, 5]
 TREE_GRID = [100, 300, 500]
 DEPTH_GRID = [3, 5, 10]
-# Forests draw their samples by partition, so a fixed number keeps them the same.
-FIT_PARTITIONS = 1
+# Years of the headcount series.
+HEADCOUNT_YEARS = (2000, 2018)
 
 
 def regular_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,120 +68,57 @@ def forecast_mse(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.forecast_errors(preds, test)
 
 
+def _six_lag_forest(train: DataFrame) -> DataFrame:
+    sized = train.withColumns({"lags": F.lit(LAGS), "trees": F.lit(100), "depth": F.lit(10)})
+    return forests.forecast(sized, STEPS)
+
+
+def _search(train: DataFrame) -> DataFrame:
+    return forests.backtest(train, LAG_GRID, TREE_GRID, DEPTH_GRID, INITIAL_TRAIN)
+
+
+def _refit(train: DataFrame, search: DataFrame) -> DataFrame:
+    """Forecasts of each series by its best candidate, fitted on all its training years."""
+    return forests.forecast(train.join(search.filter("best"), "series_id"), STEPS)
+
+
 def forecast_rf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Four-step recursive forecasts from a random forest on six lags."""
-    preds, _ = series.forest_forecast(_train(spark, base_dir), LAGS, STEPS, num_trees=100)
-    return preds
-
-
-def backtest_search(train: DataFrame, lag_grid=LAG_GRID, tree_grid=TREE_GRID,
-                    depth_grid=DEPTH_GRID, initial: int = INITIAL_TRAIN,
-                    workers: int = 8) -> DataFrame:
-    """Backtest every (lags, trees, depth) candidate on expanding-window folds.
-
-    For fold f a forest is fitted on the rows up to position 9+f of every series
-    (pooled) and predicts position 10+f one step ahead.  One forest per (lags,
-    fold) with the largest size and depth of the grid stands for all candidates:
-    its first n trees are an n-tree forest (the trees are independent bootstrap
-    fits), and with every feature tried at every node a tree cut at depth d is
-    the tree grown to depth d.  The forests are saved to the run folder and read
-    back as one node table, and every held-out row walks every tree in a few
-    joins, so the grid costs one fit per (lags, fold) instead of one per
-    candidate.  Returns ``series_id, lags, n_estimators, max_depth, mse, best``
-    (best = lowest backtest error per series).
-    """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.regression import RandomForestRegressor
-    from pyspark.sql import Window
-
-    spark = train.sparkSession
-    run_dir = new_run_dir(spark, "forest-backtest")
-    max_trees, max_depth = max(tree_grid), max(depth_grid)
-    clean = train.filter(F.col("value").isNotNull())
-    positioned = clean.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("series_id").orderBy("ts")))
-    n_rows = positioned.groupBy("series_id").agg(F.max("_pos").alias("m"))
-    longest = n_rows.agg(F.max("m")).first()[0]
-    n_folds = (longest or 0) - initial
-    matrices = {}
-    for lags in lag_grid:
-        mat = series.lag_matrix(positioned.select("series_id", "ts", "value"), lags) \
-            .join(positioned.select("series_id", "ts", "_pos"), ["series_id", "ts"])
-        matrices[lags] = VectorAssembler(inputCols=series.lag_columns(lags),
-                                         outputCol="features").transform(mat) \
-            .select("series_id", "_pos", "y", "features").persist()
-
-    def fit(cand):
-        lags, fold = cand
-        fit_rows = matrices[lags].filter(F.col("_pos") <= initial - 1 + fold) \
-            .coalesce(FIT_PARTITIONS)
-        if fit_rows.limit(1).count() == 0:
-            return None
-        path = f"{run_dir}/lags={lags}/fold={fold}"
-        RandomForestRegressor(labelCol="y", numTrees=max_trees, maxDepth=max_depth, seed=123,
-                              featureSubsetStrategy="all").fit(fit_rows).write().save(path)
-        return path
-
-    cands = list(itertools.product(lag_grid, range(1, n_folds + 1)))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        fitted = [c for c, p in zip(cands, pool.map(fit, cands)) if p is not None]
-    if not fitted:
-        return spark.createDataFrame([], "series_id string, lags int, n_estimators int, "
-                                         "max_depth int, mse double, best boolean")
-    paths = [f"{run_dir}/lags={lags}/fold={fold}" for lags, fold in fitted]
-    nodes = series.forest_nodes(paths, ["lags", "fold"])
-    held_out = None
-    for lags in {lags for lags, _ in fitted}:
-        part = matrices[lags].select(
-            "series_id", F.lit(lags).alias("lags"), (F.col("_pos") - initial).alias("fold"),
-            "y", vector_to_array("features").alias("features")) \
-            .filter(F.col("fold") >= 1)
-        held_out = part if held_out is None else held_out.unionByName(part)
-    per_tree = series.walk_forest(held_out, nodes, ["lags", "fold"], depth_grid)
-    forest_means = per_tree.groupBy("series_id", "lags", "fold", "y").agg(*[
-        F.avg(F.when(F.col("tree") < n, F.col(f"pred_{d}"))).alias(f"p_{n}_{d}")
-        for n in tree_grid for d in depth_grid])
-    grid = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("n_estimators"), F.lit(d).alias("max_depth"),
-                 F.col(f"p_{n}_{d}").alias("prediction"))
-        for n in tree_grid for d in depth_grid])).alias("g")
-    errs = forest_means.select("series_id", "lags", "fold", "y", grid).select(
-        "series_id", "lags", "g.n_estimators", "g.max_depth",
-        F.pow(F.col("y") - F.col("g.prediction"), 2).alias("err"))
-    scores = errs.groupBy("series_id", "lags", "n_estimators", "max_depth") \
-        .agg(F.avg("err").alias("mse"))
-    rank = F.row_number().over(Window.partitionBy("series_id").orderBy(
-        "mse", "lags", "n_estimators", "max_depth"))
-    out = scores.withColumn("best", rank == 1).checkpoint()
-    for m in matrices.values():
-        m.unpersist()
-    return out
+    """Four-step recursive forecasts from a random forest on six lags, one per series."""
+    return _six_lag_forest(_train(spark, base_dir))
 
 
 def forecast_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backtested search over lags, forest size and depth per series, then a refit of
-    the best candidate per series on all its training rows and its four-step forecast.
-    Returns the search table with the refit forecasts of the best rows attached."""
-    train = _train(spark, base_dir).persist()
-    table = backtest_search(train).persist()
-    best = table.filter("best").collect()
-    preds = []
-    for row in best:
-        one = train.filter(F.col("series_id") == row["series_id"])
-        p, _ = series.forest_forecast(one, row["lags"], STEPS, row["n_estimators"],
-                                      row["max_depth"])
-        preds.append(p)
-    out = table
-    if preds:
-        allp = preds[0]
-        for p in preds[1:]:
-            allp = allp.unionByName(p)
-        refit = allp.groupBy("series_id").agg(
-            F.sort_array(F.collect_list(F.struct("step", "ts", "prediction"))).alias("refit_forecast"))
-        out = table.join(refit, "series_id", "left").withColumn(
-            "refit_forecast", F.when(F.col("best"), F.col("refit_forecast")))
-    return out
+    """Backtest error of every forest (lags, trees, depth) per side, and in the row of the
+    best one its four-step forecast after a refit on all training years."""
+    train = _train(spark, base_dir).checkpoint()
+    search = _search(train).checkpoint()
+    refit = _refit(train, search).groupBy("series_id").agg(
+        F.sort_array(F.collect_list(F.struct("step", "ts", "prediction"))).alias("refit_forecast"),
+        F.lit(True).alias("best"))
+    return search.join(refit, ["series_id", "best"], "left").select(*search.columns, "refit_forecast")
+
+
+def headcount_series(t: Tables) -> DataFrame:
+    """``series_id, ts, value``: officers active per year in each side's district units."""
+    first, last = HEADCOUNT_YEARS
+    years = t.spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
+    counts = years.join(district_reports.side_unit_headcounts(t, first, last), "year", "left").na.fill(0)
+    return counts.select(F.make_date("year", F.lit(1), F.lit(1)).alias("ts"), "north", "south").unpivot(
+        "ts", ["north", "south"], "series_id", "value")
+
+
+def headcount_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Officers per side four years ahead, next to the true numbers.  The tables
+    headcount_backtest (error of every candidate) and headcount_forecast_error (error on
+    the test years) are replaced."""
+    split = series.train_test(headcount_series(Tables(spark, base_dir)), CUT).checkpoint()
+    train, test = (split.filter(F.col("split") == name).drop("split") for name in ("train", "test"))
+    search = replace_table(_search(train), table_path(spark, "headcount_backtest"))
+    predictions = _refit(train, search).checkpoint()
+    replace_table(series.forecast_errors(predictions, test), table_path(spark, "headcount_forecast_error"))
+    return (test.join(predictions, ["series_id", "ts"]).join(search.filter("best"), "series_id")
+            .select("series_id", F.year("ts").alias("year"), "lags", "trees", "depth",
+                    F.col("value").alias("actual"), "prediction"))
 
 
 def rate_file_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,37 +139,28 @@ def scaled_rate_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole forecasting job on the rate file: per side, split at the cut, linear and
-    forest forecasts with their test errors, backtested search and the refit forecast.
-    Rows ``series_id, section, step, ts, value``."""
-    rates = rate_file_series(spark, base_dir).persist()
-    ts = rates.select("series_id", F.make_date("year", F.lit(1), F.lit(1)).alias("ts"), "value")
-    split = series.train_test(ts, CUT).persist()
-    train = split.filter(F.col("split") == "train").drop("split")
-    test = split.filter(F.col("split") == "test")
-    lin = series.forecast_linear_ar(train, AR_LAGS, STEPS)
-    rf, _ = series.forest_forecast(train, LAGS, STEPS)
-    parts = [lin.select("series_id", F.lit("linear_forecast").alias("section"), "step", "ts",
-                        F.col("prediction").alias("value")),
-             rf.select("series_id", F.lit("forest_forecast").alias("section"), "step", "ts",
-                       F.col("prediction").alias("value"))]
-    for name, preds in (("linear_mse", lin), ("forest_mse", rf)):
-        parts.append(series.forecast_errors(preds, test).select(
-            "series_id", F.lit(name).alias("section"), F.lit(None).cast("int").alias("step"),
-            F.lit(None).cast("date").alias("ts"), F.col("mse").alias("value")))
-    search = backtest_search(train).filter("best").collect()
-    for row in search:
-        one = train.filter(F.col("series_id") == row["series_id"])
-        p, _ = series.forest_forecast(one, row["lags"], STEPS, row["n_estimators"], row["max_depth"])
-        parts.append(p.select("series_id", F.lit("refit_forecast").alias("section"), "step", "ts",
-                              F.col("prediction").alias("value")))
-        parts.append(series.forecast_errors(p, test).select(
-            "series_id", F.lit("refit_mse").alias("section"), F.lit(None).cast("int").alias("step"),
-            F.lit(None).cast("date").alias("ts"), F.col("mse").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Forecasts of every column of the rate-and-headcount file and their test errors.
+
+    Rows ``series_id, section, step, ts, value``: the forecasts of a linear
+    autoregression, of a forest on six lags and of the forest with the smallest backtest
+    error, then the mean squared error of each on the test years.
+    """
+    stored = district_reports.rate_headcount_series(spark, base_dir)
+    names = [name for name in stored.columns if name != "year"]
+    values = stored.select(F.make_date("year", F.lit(1), F.lit(1)).alias("ts"),
+                           *[F.col(name).cast("double").alias(name) for name in names])
+    split = series.train_test(values.unpivot("ts", names, "series_id", "value"), CUT).checkpoint()
+    train, test = (split.filter(F.col("split") == name).drop("split") for name in ("train", "test"))
+    linear = series.forecast_linear_ar(train, AR_LAGS, STEPS).withColumn("model", F.lit("linear"))
+    fixed = _six_lag_forest(train).withColumn("model", F.lit("forest"))
+    searched = _refit(train, _search(train)).withColumn("model", F.lit("searched_forest"))
+    forecasts = linear.unionByName(fixed).unionByName(searched).checkpoint()
+    errors = forecasts.join(test, ["series_id", "ts"]).filter(F.col("value").isNotNull()).groupBy("series_id", "model").agg(
+        F.avg(F.pow(F.col("value") - F.col("prediction"), 2)).alias("mse"))
+    return forecasts.select("series_id", F.concat("model", F.lit("_forecast")).alias("section"), "step", "ts",
+                            F.col("prediction").alias("value")).unionByName(
+        errors.select("series_id", F.concat("model", F.lit("_mse")).alias("section"), F.lit(None).cast("int").alias("step"),
+                      F.lit(None).cast("date").alias("ts"), F.col("mse").alias("value")))
 
 
 # Reference SQL (DuckDB) for the series jobs whose result is fixed.

@@ -26,19 +26,19 @@ def bridge_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct complaint-area links whose area and complaint exist; orphans are written
     to a quarantine table with the reason."""
     t = Tables(spark, base_dir)
-    links, quarantine = ingest.ingest_links(t.allegation_area, t.area, t.allegation)
     out = new_run_dir(spark, "bridge_ingest")
-    write_parquet(quarantine, f"{out}/quarantine")
-    return write_parquet(links, f"{out}/allegation_area")
+    checked = write_parquet(ingest.check_links(t.allegation_area, t.area, t.allegation), f"{out}/checked")
+    write_parquet(checked.filter("reason IS NOT NULL"), f"{out}/quarantine")
+    return write_parquet(checked.filter("reason IS NULL").drop("reason"), f"{out}/allegation_area")
 
 
 def merge_complaints(spark: SparkSession, existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Store ``existing`` as the complaint table of a new run, merge ``batch`` into it by
     crid (latest ``updated_at`` wins, ties keep the stored row) and return the result."""
     path = f"{new_run_dir(spark, 'allegation_upsert')}/allegation"
-    merge.create_table(existing, path, "crid")
-    merge.upsert(spark, path, batch, "crid", "updated_at")
-    return merge.read_table(spark, path).select(*existing.columns)
+    for rows in (existing, batch):
+        merge.upsert(spark, path, rows, "crid", "updated_at")
+    return merge.read_table(spark, path, "crid")
 
 
 ALLEGATION_INGEST_SQL = """

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from areastats.operators import linear, prep, profile
 from areastats.plans.panel import MODELLING_PANEL_SQL, build_panel
 from areastats.sources.tables import SCHEMAS, Tables
+from areastats.sources.versions import replace_table, table_path
 
 KEYS = ["years", "area_id", "race"]
 TARGET = "total_num_officers"
@@ -49,19 +50,17 @@ def categorical_view(panel: DataFrame) -> DataFrame:
                         TARGET)
 
 
-def design(panel: DataFrame) -> Design:
-    """Standardised features (fitted on all rows) and indicators of all kept levels."""
-    fit = prep.standard_scale_fit(panel, FEATURES)
-    levels = prep.one_hot_levels(categorical_view(panel), CATEGORICAL)
-    indicators = prep.indicator_columns(levels)
-    rows = panel.select(*KEYS, F.col(TARGET).cast("double").alias(TARGET),
-                        *[prep.scaled(c, *fit[c]).alias(f"x_{c}") for c in FEATURES],
+def design(panel: DataFrame, fit_on: DataFrame | None = None, keep: tuple[str, ...] = ()) -> Design:
+    """Standardised features and indicators of all kept levels, with means, deviations and
+    levels taken from ``fit_on`` (the panel itself if not given).  Columns in ``keep`` stay."""
+    fit_on = panel if fit_on is None else fit_on
+    fit = prep.standard_scale_fit(fit_on, FEATURES)
+    indicators = prep.indicator_columns(prep.one_hot_levels(categorical_view(fit_on), CATEGORICAL))
+    rows = panel.select(*KEYS, *keep, F.col(TARGET).cast("double").alias(TARGET),
+                        *[prep.scaled(c, *fit[c]).alias(c) for c in FEATURES],
                         *[F.coalesce((F.col(f).cast("string") == F.lit(level)).cast("double"),
                                      F.lit(0.0)).alias(name) for f, level, name in indicators])
-    x_cols = [f"x_{c}" for c in FEATURES] + [name for _, _, name in indicators]
-    renamed = rows.select(*KEYS, TARGET, *[F.col(f"x_{c}").alias(c) for c in FEATURES],
-                          *[F.col(name) for _, _, name in indicators])
-    return Design(renamed, [c[2:] if c.startswith("x_") else c for c in x_cols])
+    return Design(rows, FEATURES + [name for _, _, name in indicators])
 
 
 def _panel_and_design(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Design]:
@@ -238,15 +237,26 @@ def lasso_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return _terms(spark, d.x_cols, b, w)
 
 
-def _cv_curve(spark: SparkSession, base_dir: str, alphas, solver) -> DataFrame:
-    panel, d = _panel_and_design(spark, base_dir)
-    folds = prep.kfold_assign(d.rows, KEYS, FOLDS)
-    grams = linear.gram_matrices(folds, d.x_cols, TARGET, "fold")
-    scores = [(float(a),) + linear.cv_scores(grams, lambda g, a=a: solver(g, a)) for a in alphas]
+def _penalty_scores(grams: dict, alphas: list[float], solver) -> list[tuple]:
+    """``alpha, log1p_alpha, training score, held-out score, best`` over the folds in ``grams``."""
+    scores = [(a, *linear.cv_scores(grams, lambda g, a=a: solver(g, a))) for a in alphas]
     best = max(scores, key=lambda s: (s[2], -s[0]))[0]
-    rows = [(a, float(np.log1p(a)), tr, te, a == best) for a, tr, te in scores]
-    return spark.createDataFrame(rows, "alpha double, log1p_alpha double, mean_train_score double, "
-                                       "mean_test_score double, best boolean")
+    return [(a, float(np.log1p(a)), train, test, a == best) for a, train, test in scores]
+
+
+def _best_alpha(grams: dict, alphas: list[float], solver) -> float:
+    return next(s[0] for s in _penalty_scores(grams, alphas, solver) if s[-1])
+
+
+def _fold_grams(rows: DataFrame, x_cols: list[str]) -> dict:
+    return linear.gram_matrices(prep.kfold_assign(rows, KEYS, FOLDS), x_cols, TARGET, "fold")
+
+
+def _cv_curve(spark: SparkSession, base_dir: str, alphas: list[float], solver) -> DataFrame:
+    _, d = _panel_and_design(spark, base_dir)
+    return spark.createDataFrame(
+        _penalty_scores(_fold_grams(d.rows, d.x_cols), alphas, solver),
+        "alpha double, log1p_alpha double, mean_train_score double, mean_test_score double, best boolean")
 
 
 def ridge_cv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,8 +271,8 @@ def lasso_cv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _final_ridge(spark: SparkSession, base_dir: str):
     """Ridge with the cross-validated penalty, fitted on the training split."""
-    best = ridge_cv(spark, base_dir).filter("best").first()["alpha"]
-    panel, d = _panel_and_design(spark, base_dir)
+    _, d = _panel_and_design(spark, base_dir)
+    best = _best_alpha(_fold_grams(d.rows, d.x_cols), RIDGE_ALPHAS, linear.ridge)
     split = prep.hash_split(d.rows, KEYS, TEST_FRACTION)
     grams = linear.gram_matrices(split, d.x_cols, TARGET, "split")
     b, w = linear.ridge(grams["train"], best)
@@ -293,32 +303,72 @@ def top_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, abs_coef double, rank int")
 
 
+@dataclass
+class SelectedFits:
+    """Models on the features that elimination keeps, learned from training rows only."""
+    rows: DataFrame                                        # design columns, keys and split
+    ranks: list[tuple[str, int]]                           # feature, 1 if kept
+    models: dict[str, tuple[float, float, np.ndarray]]     # name: alpha, intercept, slopes
+    scores: list[tuple]                                    # model, split, n, R2, RMSE
+
+    @property
+    def kept(self) -> list[str]:
+        return [name for name, rank in self.ranks if rank == 1]
+
+
+def fit_selected(split: DataFrame) -> SelectedFits:
+    """Keep half of the features by elimination, then fit ridge and lasso on them, each with
+    the penalty that scores best over folds of the training rows.  A missing feature value
+    counts as the training mean."""
+    train = split.filter("split = 'train'")
+    d = design(split, train, ("split",))
+    rows = d.rows.fillna(0.0, subset=d.x_cols).checkpoint()
+    folds = _fold_grams(rows.filter("split = 'train'"), d.x_cols)
+    unseen = linear.gram_matrices(rows.filter("split = 'test'"), d.x_cols, TARGET)[None]
+    ranks = linear.rfe_ranks(sum(folds.values()), len(d.x_cols) // 2)
+    kept = [i for i, rank in enumerate(ranks) if rank == 1]
+    folds = {fold: linear.sub_gram(g, kept) for fold, g in folds.items()}
+    by_split = {"train": sum(folds.values()), "test": linear.sub_gram(unseen, kept)}
+    models, scores = {}, []
+    for name, alphas, solver in (("ridge", RIDGE_ALPHAS, linear.ridge), ("lasso", LASSO_ALPHAS, linear.lasso)):
+        alpha = _best_alpha(folds, alphas, solver)
+        b, w = solver(by_split["train"], alpha)
+        models[name] = (alpha, b, w)
+        scores += [(name, part, *linear.r2_rmse(g, b, w)) for part, g in by_split.items()]
+    return SelectedFits(rows, list(zip(d.x_cols, ranks)), models, scores)
+
+
+def selected_feature_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit size of every panel row as ridge and lasso predict it from the kept features.
+    The tables selected_features (rank of each feature, 1 if kept) and
+    selected_feature_scores (R2 and RMSE per model and split) are replaced."""
+    fits = fit_selected(split_panel(spark, base_dir))
+    replace_table(spark.createDataFrame(fits.ranks, "feature string, rank int"), table_path(spark, "selected_features"))
+    replace_table(spark.createDataFrame(fits.scores, "model string, split string, n bigint, r2 double, rmse double"),
+                  table_path(spark, "selected_feature_scores"))
+    predicted = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("model"), F.lit(alpha).alias("alpha"),
+                 F.col(TARGET).cast("long").alias("actual"), linear.prediction(b, w, fits.kept).alias("prediction"))
+        for name, (alpha, b, w) in fits.models.items()]))
+    return fits.rows.select(*KEYS, "split", predicted.alias("_p")).select(*KEYS, "split", "_p.*")
+
+
 def regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole modelling job in one table of ``section, name, value`` rows: split sizes,
-    skewed and dominated columns, kept features, best penalties and final scores."""
-    parts = []
-    split = hash_split(spark, base_dir).groupBy("split").count()
-    parts.append(split.select(F.lit("split_rows").alias("section"), F.col("split").alias("name"),
-                              F.col("count").cast("double").alias("value")))
-    parts.append(column_skew(spark, base_dir).select(
-        F.lit("skew").alias("section"), F.col("column").alias("name"), F.col("skew").alias("value")))
-    parts.append(dominant_categories(spark, base_dir).select(
-        F.lit("top_share").alias("section"), F.col("column").alias("name"),
-        F.col("top_share").alias("value")))
-    parts.append(rfe_select(spark, base_dir).select(
-        F.lit("rfe_rank").alias("section"), F.col("feature").alias("name"),
-        F.col("rank").cast("double").alias("value")))
-    for label, curve in (("ridge_best_alpha", ridge_cv), ("lasso_best_alpha", lasso_cv)):
-        parts.append(curve(spark, base_dir).filter("best").select(
-            F.lit(label).alias("section"), F.lit("alpha").alias("name"), F.col("alpha").alias("value")))
-    metrics = regression_metrics(spark, base_dir)
-    for m in ("r2", "rmse"):
-        parts.append(metrics.select(F.lit(m).alias("section"), F.col("split").alias("name"),
-                                    F.col(m).alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    skewed and dominated columns of the training rows, elimination ranks (1: kept), and the
+    penalties and scores of the models on the kept features.  The panel is built once."""
+    split = split_panel(spark, base_dir)
+    train = split.filter("split = 'train'").drop("split")
+    fits = fit_selected(split)
+    found = [("rfe_rank", name, float(rank)) for name, rank in fits.ranks]
+    found += [("alpha", name, alpha) for name, (alpha, _, _) in fits.models.items()]
+    for model, part, n, r2, rmse in fits.scores:
+        found += [("split_rows", part, float(n))] if model == "ridge" else []
+        found += [(f"{model}_r2", part, r2), (f"{model}_rmse", part, rmse)]
+    skew = profile.column_skew(train, NUMERIC).select(F.lit("skew"), "column", "skew")
+    shares = profile.dominant_values(categorical_view(train), ["unit_name", "race", "years"]).select(
+        F.lit("top_share"), "column", "top_share")
+    return spark.createDataFrame(found, "section string, name string, value double").union(skew).union(shares)
 
 
 # Reference SQL (DuckDB) for the jobs above whose result is fixed, over views named

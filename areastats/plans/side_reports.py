@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.functions import money_to_int
 from areastats.operators import composition, distribution, rates, tagging
 from areastats.plans.city import (
     DISTRICT_SIDES, FIRST_REPORT_YEAR, NORTH_COMMUNITIES, SIDES, SIDE_POPULATION,
     SOUTH_COMMUNITIES, sql_list,
 )
+from areastats.session import new_run_dir
+from areastats.sources.files import write_parquet
 from areastats.sources.tables import Tables
-from areastats.sources.versions import replace_table, table_path
+from areastats.sources.versions import current_table, replace_table, table_path
 
 
 def complaint_sides(t: Tables) -> DataFrame:
@@ -195,6 +198,28 @@ def incident_years(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("complaints")))
 
 
+def side_tables_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the seven tables of the side study, replacing those of earlier runs, and return
+    ``table_name, row_count`` as a reader finds them."""
+    t = Tables(spark, base_dir)
+    work = new_run_dir(spark, "side_tables")
+    links = write_parquet(side_links(t), f"{work}/links")
+    annual = write_parquet(annual_rate_by_side(spark, base_dir), f"{work}/annual")
+    incomes = links.select("side", "name", "area_id").distinct().join(
+        t.area.select(F.col("id").alias("area_id"), money_to_int(F.col("median_income")).alias("median_income")), "area_id")
+    tables = {"allegation_by_city_side": tagging.tag_by_area(t.allegation, t.allegation_area, t.area, SIDES)
+              .select("crid", "incident_date", "city_side")}
+    for side, _ in SIDES:
+        on_side = F.col("side") == side
+        tables[f"{side}_side_area_codes"] = links.filter(on_side)
+        tables[f"annual_reports_{side}"] = annual.filter(on_side)
+        tables[f"median_incomes_{side}_areas"] = incomes.filter(on_side).select("name", "median_income").distinct()
+    for name, rows in tables.items():
+        replace_table(rows, table_path(spark, name))
+    counts = [(name, current_table(spark, table_path(spark, name)).count()) for name in tables]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 # Reference SQL (DuckDB) stating what the jobs above return, over views named
 # after the tables.  Tags follow the rule directly: south if any link reaches a
 # listed south community, else north if one reaches a north community.
@@ -315,3 +340,13 @@ ROUNDED_SHARE_CHECK_SQL = ("WITH" + _RACE_SHARES
 INCIDENT_YEARS_SQL = """
 SELECT CAST(extract(year FROM incident_date) AS INT) AS year, CAST(count(*) AS BIGINT) AS complaints
 FROM allegation GROUP BY 1"""
+
+SIDE_TABLES_REBUILD_SQL = "WITH" + _SIDE_LINKS + "," + _ANNUAL.split(_SIDE_TAGS + ",")[-1] + """,
+incomes AS (
+  SELECT DISTINCT l.side, l.name, TRY_CAST(translate(a.median_income, '$,', '') AS BIGINT) AS income
+  FROM links l JOIN area a ON a.id = l.area_id)
+SELECT 'allegation_by_city_side' AS table_name, count(*) AS row_count FROM tags
+""" + "".join(f"""UNION ALL SELECT '{side}_side_area_codes', count(*) FROM links WHERE side = '{side}'
+UNION ALL SELECT 'annual_reports_{side}', count(*) FROM annual WHERE side = '{side}'
+UNION ALL SELECT 'median_incomes_{side}_areas', count(*) FROM incomes WHERE side = '{side}'
+""" for side, _ in SIDES)

@@ -6,22 +6,17 @@ table with the reason, and the kept rows go to the clean table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the one with the greatest ``order_col`` (ties: the greatest
-    whole row, so reruns pick the same one).  A grouped ``max`` over a struct is
-    combined map-side, so a key with very many versions is reduced before the
-    shuffle instead of being sorted in one task."""
+    whole row, so reruns pick the same one).  Spark drops rows that cannot come first
+    before it shuffles, so a key with very many versions does not fill one task."""
     others = [c for c in df.columns if c not in (key, order_col)]
-    best = df.groupBy(key).agg(F.max(F.struct(order_col, *others)).alias("_r"))
-    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in [order_col, *others]]) \
-        .select(*df.columns)
+    newest_first = Window.partitionBy(key).orderBy(F.desc(order_col), *map(F.desc, others))
+    return df.withColumn("_rank", F.row_number().over(newest_first)).filter("_rank = 1").drop("_rank")
 
 
 def complaint_rejections(df: DataFrame, first_day: str, last_day: str) -> F.Column:
@@ -46,13 +41,13 @@ def ingest_complaints(raw: DataFrame, first_day: str = "1988-01-01",
     return kept, quarantine
 
 
-def ingest_links(bridge: DataFrame, areas: DataFrame, incidents: DataFrame,
-                 link_id: str = "allegation_id", id_col: str = "crid") -> tuple[DataFrame, DataFrame]:
-    """``(links, quarantine)``: distinct bridge pairs whose area and incident both exist,
-    and the pairs that point at an unknown area or incident with a ``reason``.
+def check_links(bridge: DataFrame, areas: DataFrame, incidents: DataFrame,
+                link_id: str = "allegation_id", id_col: str = "crid") -> DataFrame:
+    """Distinct bridge pairs with the ``reason`` why one is rejected (unknown area or
+    incident), NULL for good ones.
 
-    Pairs are deduplicated first (map-side), the area check is a broadcast of the
-    small area key set, and the incident check one shuffle join on the incident key.
+    Pairs are deduplicated first (map-side), the area check is a join with few areas, and
+    the incident check one shuffle join on the incident key.
     """
     pairs = bridge.select(link_id, "area_id").distinct()
     area_ids = areas.select(F.col("id").alias("area_id"), F.lit(True).alias("_area_ok")).distinct()
@@ -62,10 +57,4 @@ def ingest_links(bridge: DataFrame, areas: DataFrame, incidents: DataFrame,
                      F.lit("unknown area and complaint"))
               .when(F.col("_area_ok").isNull(), F.lit("unknown area"))
               .when(F.col("_inc_ok").isNull(), F.lit("unknown complaint")))
-    flagged = checked.withColumn("reason", reason).drop("_area_ok", "_inc_ok")
-    links = flagged.filter(F.col("reason").isNull()).select(link_id, "area_id")
-    return links, flagged.filter(F.col("reason").isNotNull()).select(link_id, "area_id", "reason")
-
-
-def select_present(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[c for c in cols if c in df.columns])
+    return checked.select(link_id, "area_id", reason.alias("reason"))

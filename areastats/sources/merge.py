@@ -1,10 +1,10 @@
-"""Merging a batch of new or changed rows into a stored table by key.
+"""Merging batches of new or changed rows into a stored table by key.
 
-The stored table is partitioned by a hash bucket of the key.  A merge reads only
-the buckets the batch touches, decides the winner per key (latest ``order_col``;
-on a tie the stored row stays), and rewrites only the buckets where a batch row
-won, through Spark's dynamic partition overwrite.  A batch that changes nothing
-writes nothing, so repeating a batch is harmless.
+A merge writes only the rows that win over the stored ones, as a part of their own, and
+never rewrites a stored row.  A part holds each key once, so a key's current row is the
+one in its newest part.  A batch that changes nothing adds no part, so repeating a batch
+is harmless.  ``compact`` writes the current rows as one new part, from which readers
+start.
 """
 
 from __future__ import annotations
@@ -12,54 +12,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET_COL = "key_bucket"
+from areastats.sources.files import write_parquet
+from areastats.sources.ingest import latest_per_key
+from areastats.sources.versions import Versions
 
+PART = "_part"
+WHOLE = "whole-"
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
+def read_table(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Current rows of the table at ``path``, one per key (NULL is a key)."""
+    versions = Versions(spark, path)
+    folders: list[str] = []
+    for number in reversed(versions.numbers()):
+        folders.append(versions.folder(number))
+        if f"/{WHOLE}" in folders[-1]:
+            break
+    rows = spark.read.parquet(*folders)
+    if len(folders) > 1:
+        newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max(PART).alias("_newest"))
+        rows = rows.join(newest, rows[key].eqNullSafe(newest["_key"]) & (rows[PART] == newest["_newest"]), "left_semi")
+    return rows.drop(PART)
 
-def merge_latest(existing: DataFrame, batch: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Winner per key over both inputs plus ``from_batch`` (True when the batch row won).
-    Greatest ``order_col`` wins; on equal ``order_col`` the existing row is kept."""
-    cols = [c for c in existing.columns]
-    tagged = existing.select(*cols, F.lit(1).alias("_keep_old")).unionByName(
-        batch.select(*cols, F.lit(0).alias("_keep_old")))
-    others = [c for c in cols if c not in (key, order_col)]
-    best = tagged.groupBy(key).agg(F.max(F.struct(order_col, "_keep_old", *others)).alias("_r"))
-    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in [order_col, *others]],
-                       (F.col("_r._keep_old") == 0).alias("from_batch")).select(*cols, "from_batch")
 
+def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, order_col: str) -> int:
+    """Merge ``batch`` into the table at ``path`` and return the number of rows written.
 
-def create_table(table: DataFrame, path: str, key: str, buckets: int = 64) -> None:
-    """Store ``table`` at a new ``path``, partitioned by key bucket."""
-    with_bucket(table, key, buckets).write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(path)
-
-
-def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, order_col: str,
-           buckets: int = 64) -> int:
-    """Merge ``batch`` into the table at ``path``; returns the number of rewritten buckets.
-
-    Only buckets with a winning batch row are rewritten.  The merged rows are
-    checkpointed to the shared folder before the overwrite, so the write never
-    reads the files it replaces.
+    The row with the greatest ``order_col`` wins (NULL is the least); on equal values the
+    stored row stays.  The first batch creates the table.
     """
-    stored = spark.read.parquet(path)
-    incoming = with_bucket(batch, key, buckets)
-    touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
-    current = stored.filter(F.col(BUCKET_COL).isin(touched))
-    cols = stored.columns
-    merged = merge_latest(current.select(*cols), incoming.select(*cols), key, order_col) \
-        .checkpoint(eager=True)
-    changed = [r[0] for r in merged.filter("from_batch").select(BUCKET_COL).distinct().collect()]
-    if not changed:
-        return 0
-    rewrite = merged.filter(F.col(BUCKET_COL).isin(changed)).drop("from_batch")
-    (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(path))
-    return len(changed)
+    versions = Versions(spark, path)
+    while True:
+        number, _ = versions.latest()
+        changed = latest_per_key(batch, key, order_col)
+        if number:
+            stored = read_table(spark, path, key).select(F.col(key).alias("_key"), F.col(order_col).alias("_order"))
+            not_newer = changed[order_col].isNull() | (stored["_order"] >= changed[order_col])
+            changed = changed.join(stored, changed[key].eqNullSafe(stored["_key"]) & not_newer, "left_anti")
+        folder = versions.new_folder("" if number else WHOLE)
+        written = write_parquet(changed.withColumn(PART, F.lit(number + 1)), folder).count()
+        if (number and not written) or versions.publish(number + 1, folder):
+            return written
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COL)
+def compact(spark: SparkSession, path: str, key: str) -> None:
+    """Store the current rows as one part, so that readers skip the older ones."""
+    versions = Versions(spark, path)
+    while True:
+        number, folder = versions.latest()[0] + 1, versions.new_folder(WHOLE)
+        write_parquet(read_table(spark, path, key).withColumn(PART, F.lit(number)), folder)
+        if versions.publish(number, folder):
+            return

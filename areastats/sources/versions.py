@@ -26,23 +26,29 @@ class Versions:
     def _hadoop(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
-    def new_folder(self) -> str:
-        """A folder for the next version, which no other writer uses."""
-        return f"{self._path}/data/{uuid.uuid4().hex}"
+    def new_folder(self, kind: str = "") -> str:
+        """A folder for the next version, which no other writer uses; its name starts with ``kind``."""
+        return f"{self._path}/data/{kind}{uuid.uuid4().hex}"
 
-    def latest(self) -> tuple[int, str | None]:
-        """Number and folder of the current version; 0 and None before the first one."""
+    def numbers(self) -> list[int]:
+        """Numbers of all versions, oldest first."""
         folder = self._hadoop(f"{self._path}/versions")
         names = [x.getPath().getName() for x in self._files.listStatus(folder)] if self._files.exists(folder) else []
-        number = max((int(name) for name in names if name.isdigit()), default=0)
-        if not number:
-            return 0, None
+        return sorted(int(name) for name in names if name.isdigit())
+
+    def folder(self, number: int) -> str:
+        """Folder of a version."""
         stream = self._files.open(self._hadoop(f"{self._path}/versions/{number:012d}"))
         try:
-            return number, f"{self._path}/data/{stream.readUTF()}"
+            return f"{self._path}/data/{stream.readUTF()}"
         finally:
             stream.close()
 
+    def latest(self) -> tuple[int, str | None]:
+        """Number and folder of the current version; 0 and None before the first one."""
+        numbers = self.numbers()
+        return (numbers[-1], self.folder(numbers[-1])) if numbers else (0, None)
+
     def publish(self, number: int, folder: str) -> bool:
         """Make ``folder`` version ``number``.  False if another writer was faster."""
         draft = self._hadoop(f"{self._path}/versions/draft-{uuid.uuid4().hex}")

@@ -66,8 +66,7 @@ def test_approximate_answers_stay_within_bounds(spark, sf001):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
     em = s.side_median_income(spark, sf001).first()
     am = s.median_by_side_approx(spark, sf001).first()
-    for col in ("north_median_income", "south_median_income"):
-        assert (em[col] is None) == (am[col] is None)
+    assert em == am
 
 
 def test_panel_survives_csv_exactly(spark, sf001):

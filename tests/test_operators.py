@@ -242,41 +242,3 @@ def test_linear_forecast_matches_numpy(spark):
         assert r["ts"] == dt.date(2008 + step, 1, 1)
         assert math.isclose(r["prediction"], pred, rel_tol=1e-9)
     assert len(got) == 4
-
-
-def test_forest_walk_matches_refits_at_each_depth(spark):
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.linalg import Vectors
-    from pyspark.ml.regression import RandomForestRegressor
-
-    from areastats.session import new_run_dir
-
-    rng = np.random.default_rng(7)
-    xs = rng.normal(size=(60, 3))
-    ys = xs[:, 0] * 2 - xs[:, 1] + rng.normal(scale=0.3, size=60)
-    # A repeated row and a constant column are among the odd rows.
-    xs[5] = xs[4]
-    ys[5] = ys[4]
-    rows = [(float(y), Vectors.dense([float(a), float(b), 1.0])) for (a, b, _), y in zip(xs, ys)]
-    df = spark.createDataFrame(rows, ["y", "features"])
-    run = new_run_dir(spark, "forest-walk-test")
-
-    def fit(depth):
-        return RandomForestRegressor(labelCol="y", numTrees=12, maxDepth=depth, seed=5,
-                                     featureSubsetStrategy="all").fit(df)
-
-    deep = fit(6)
-    deep.write().save(f"{run}/k=1")
-    nodes = series.forest_nodes([f"{run}/k=1"], ["k"])
-    probe = df.withColumn("rid", F.monotonically_increasing_id())
-    walk_rows = probe.select("rid", F.lit(1).alias("k"),
-                             vector_to_array("features").alias("features"))
-    walked = series.walk_forest(walk_rows, nodes, ["k"], [2, 6])
-    means = {(r["rid"]): (r["p2"], r["p6"]) for r in walked.groupBy("rid").agg(
-        F.avg("pred_2").alias("p2"), F.avg("pred_6").alias("p6")).collect()}
-    shallow = fit(2)
-    for r in shallow.transform(deep.transform(probe).withColumnRenamed(
-            "prediction", "deep")).collect():
-        p2, p6 = means[r["rid"]]
-        assert math.isclose(p6, r["deep"], rel_tol=1e-9, abs_tol=1e-12)
-        assert math.isclose(p2, r["prediction"], rel_tol=1e-9, abs_tol=1e-12)

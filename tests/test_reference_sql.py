@@ -3,6 +3,7 @@ the small copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
+from areastats.plans import complaint_reports as c
 from areastats.plans import district_reports as d
 from areastats.plans import loading, panel
 from areastats.plans import side_reports as s
@@ -37,6 +38,12 @@ CASES = [
     (d.history_active_2017, d.HISTORY_ACTIVE_2017_SQL),
     (d.active_open_ended, d.ACTIVE_OPEN_ENDED_SQL),
     (d.headcount_north_south, d.HEADCOUNT_NORTH_SOUTH_SQL),
+    (d.rate_headcount_series, d.RATE_HEADCOUNT_SERIES_SQL),
+    (c.officer_complaint_rate, c.OFFICER_COMPLAINT_RATE_SQL),
+    (c.side_outcome_report, c.SIDE_OUTCOME_REPORT_SQL),
+    (c.side_weapon_report, c.SIDE_WEAPON_REPORT_SQL),
+    (c.unit_complaint_load, c.UNIT_COMPLAINT_LOAD_SQL),
+    (s.side_tables_rebuild, s.SIDE_TABLES_REBUILD_SQL),
     (panel.modelling_panel, panel.MODELLING_PANEL_SQL),
     (panel.panel_csv_roundtrip, panel.MODELLING_PANEL_SQL),
     (loading.allegation_ingest, loading.ALLEGATION_INGEST_SQL),
@@ -45,7 +52,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[case[0].__name__ for case in CASES])
 def test_job_matches_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     got = job(spark, base).toPandas()
