@@ -5,11 +5,16 @@ encoded or random text far worse.  How well prose compresses depends on its leng
 the whole document is held against the band for its length, and every full chunk of it
 against one band for chunks, which finds a bad stretch in a long text.
 
+UTF-8 spends two or three bytes on a letter of most alphabets besides the Latin one, and
+the first of them hardly change, so such a text would seem repetitive.  Its letters are
+therefore compressed as one byte each.
+
 Null and empty texts have no words and are rejected for being short.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -20,6 +25,10 @@ from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
 SPACE = " \t\n\x0b\x0c\r"
+# What precedes the last byte of a character from U+0340 to U+07FF, and from U+0800 to
+# U+1FFF without the Latin letters from U+1E00.
+TWO_BYTE_LEADS = bytes(range(0xCD, 0xE0))
+THREE_BYTE_LEADS = re.compile(rb"\xe0[\xa0-\xbf]|\xe1[\x80-\xb7\xbc-\xbf]")
 
 
 @dataclass(frozen=True)
@@ -29,6 +38,10 @@ class CompressionBands:
     ``whole`` has (bytes, lowest, highest) for texts of up to so many bytes, in rising
     order; the last one holds for longer texts too.  The values enclose documents rated
     as good prose in English, French, German and Spanish at ``level`` 3.
+
+    Texts of more than ``wide`` bytes a character are in other scripts.  Clean ones in
+    Cyrillic, Greek, Arabic, Indic, Thai and Chinese script reach down to 0.88 of the lowest
+    ratios and stay below the highest, so ``wide_low`` times the lowest ratio holds for them.
     """
 
     whole: tuple = (
@@ -38,6 +51,8 @@ class CompressionBands:
     chunk_bytes: int = 4096
     chunk: tuple = (1.60, 2.33)
     level: int = 3
+    wide: float = 1.3
+    wide_low: float = 0.85
 
 
 @dataclass(frozen=True)
@@ -62,6 +77,11 @@ def repeated_words(words: list) -> int:
     return counted
 
 
+def letters_as_bytes(data: bytes) -> bytes:
+    """UTF-8 text with one byte for each letter of the alphabets between Latin and Chinese."""
+    return data if data.isascii() else THREE_BYTE_LEADS.sub(b"", data.translate(None, TWO_BYTE_LEADS))
+
+
 def ratios(data: bytes, bands: CompressionBands, compress) -> tuple[float, float, float]:
     """Compression ratio of the whole text, and the lowest and highest of its full chunks."""
     step = bands.chunk_bytes
@@ -70,15 +90,18 @@ def ratios(data: bytes, bands: CompressionBands, compress) -> tuple[float, float
     return whole, min(chunks, default=whole), max(chunks, default=whole)
 
 
-def inside(data: bytes, bands: CompressionBands, compress) -> bool:
+def inside(text: str, bands: CompressionBands, compress) -> bool:
     """Whether a text and its chunks compress like prose."""
-    if not data:
+    if not text:
         return False
+    data = text.encode()
+    slack = bands.wide_low if len(data) > bands.wide * len(text) else 1
+    data = letters_as_bytes(data)
     whole, low, high = ratios(data, bands, compress)
     least, most = next(((a, b) for size, a, b in bands.whole if len(data) <= size), bands.whole[-1][1:])
-    if not least <= whole <= most:
+    if not slack * least <= whole <= most:
         return False
-    return len(data) < bands.chunk_bytes or (bands.chunk[0] <= low and high <= bands.chunk[1])
+    return len(data) < bands.chunk_bytes or (slack * bands.chunk[0] <= low and high <= bands.chunk[1])
 
 
 MEASURES = pa.struct([(name, pa.int64()) for name in (
@@ -104,7 +127,7 @@ def judge(text: Column, bands: CompressionBands = CompressionBands(), base: Base
             failed = len(words) < base.least_words or 100 * repeated > base.most_repeated_percent * len(words)
             rows.append((len(words), len(content) - sum(map(content.count, SPACE)), sum(map(content.count, SYMBOLS)),
                          len(lines) - len(set(lines)), repeated, failed,
-                         not failed and inside(data, bands, compress)))
+                         not failed and inside(content, bands, compress)))
         columns = list(zip(*rows)) or [()] * len(MEASURES)
         return pa.StructArray.from_arrays(
             [pa.array(values, field.type) for values, field in zip(columns, MEASURES)], fields=list(MEASURES))

@@ -32,5 +32,23 @@ def test_repetitive_and_random_text_goes_and_prose_stays(spark):
     assert [v.kept for v in judged(spark, [*prose, noise, echo, mixed])] == [True, True, True, False, False, False]
 
 
+def made_up_prose(words, seed=5):
+    """Prose with a growing vocabulary and a few very common words, as in real texts."""
+    chance = random.Random(seed)
+    common = "the of and to in a is that for it as was with be by on not he his but at are this have from".split()
+    rare = ["".join(chance.choices("eeeetttaaaooiinnsshhrrddllcumwfgypbvk", k=chance.randint(3, 9))) for _ in range(max(1500, words // 5))]
+    return " ".join(chance.choice(common) if chance.random() < 0.5 else chance.choice(rare) for _ in range(words))
+
+
+def test_other_alphabets_are_judged_like_latin_ones(spark):
+    latin = "abcdefghijklmnopqrstuvwxyz"
+    prose = made_up_prose(2500)
+    echo = "\n".join(f"click here {k} to read more of this page and accept the terms" for k in range(300))
+    for first in "\u0430", "\u03b1", "\u0915", "\u10d0":  # Cyrillic, Greek, Devanagari, Georgian
+        letters = str.maketrans(latin, "".join(chr(ord(first) + k) for k in range(26)))
+        found = judged(spark, [prose.translate(letters), prose[:3000].translate(letters), echo.translate(letters)])
+        assert [v.kept for v in found] == [True, True, False], first
+
+
 def test_empty_table(spark):
     assert spark.createDataFrame([], "text string").select(quality.judge(F.col("text"))).collect() == []
