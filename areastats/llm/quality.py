@@ -3,7 +3,8 @@
 Text that says the same thing again and again compresses far better than prose, and
 encoded or random text far worse.  How well prose compresses depends on its length, so
 the whole document is held against the band for its length, and every full chunk of it
-against one band for chunks, which finds a bad stretch in a long text.
+against one band for chunks, which finds bad stretches in a long text.  How much of a text
+they may take is limited by share: a long clean text can hold a table or a list of names.
 
 UTF-8 spends two or three bytes on a letter of most alphabets besides the Latin one, and
 the first of them hardly change, so such a text would seem repetitive.  Its letters are
@@ -42,6 +43,9 @@ class CompressionBands:
     Texts of more than ``wide`` bytes a character are in other scripts.  Clean ones in
     Cyrillic, Greek, Arabic, Indic, Thai and Chinese script reach down to 0.88 of the lowest
     ratios and stay below the highest, so ``wide_low`` times the lowest ratio holds for them.
+
+    ``most_encoded`` and ``most_repetitive`` are the shares of a text that chunks below and
+    above the band may take.  Lists, tables and indexes lie above it, encoded data below.
     """
 
     whole: tuple = (
@@ -50,6 +54,8 @@ class CompressionBands:
         (524288, 2.05, 2.95), (2097152, 2.05, 3.15))
     chunk_bytes: int = 4096
     chunk: tuple = (1.60, 2.33)
+    most_encoded: float = 0.05
+    most_repetitive: float = 0.25
     level: int = 3
     wide: float = 1.3
     wide_low: float = 0.85
@@ -82,12 +88,11 @@ def letters_as_bytes(data: bytes) -> bytes:
     return data if data.isascii() else THREE_BYTE_LEADS.sub(b"", data.translate(None, TWO_BYTE_LEADS))
 
 
-def ratios(data: bytes, bands: CompressionBands, compress) -> tuple[float, float, float]:
-    """Compression ratio of the whole text, and the lowest and highest of its full chunks."""
-    step = bands.chunk_bytes
-    whole = len(data) / len(compress(data))
+def bad_shares(data: bytes, lowest: float, highest: float, step: int, compress) -> tuple[float, float]:
+    """Shares of a text in full chunks that compress worse than ``lowest`` and better than ``highest``."""
     chunks = [step / len(compress(data[at:at + step])) for at in range(0, len(data) - step + 1, step)]
-    return whole, min(chunks, default=whole), max(chunks, default=whole)
+    return (step * sum(ratio < lowest for ratio in chunks) / len(data),
+            step * sum(ratio > highest for ratio in chunks) / len(data))
 
 
 def inside(text: str, bands: CompressionBands, compress) -> bool:
@@ -97,11 +102,12 @@ def inside(text: str, bands: CompressionBands, compress) -> bool:
     data = text.encode()
     slack = bands.wide_low if len(data) > bands.wide * len(text) else 1
     data = letters_as_bytes(data)
-    whole, low, high = ratios(data, bands, compress)
+    whole = len(data) / len(compress(data))
     least, most = next(((a, b) for size, a, b in bands.whole if len(data) <= size), bands.whole[-1][1:])
     if not slack * least <= whole <= most:
         return False
-    return len(data) < bands.chunk_bytes or (slack * bands.chunk[0] <= low and high <= bands.chunk[1])
+    encoded, repetitive = bad_shares(data, slack * bands.chunk[0], bands.chunk[1], bands.chunk_bytes, compress)
+    return encoded <= bands.most_encoded and repetitive <= bands.most_repetitive
 
 
 MEASURES = pa.struct([(name, pa.int64()) for name in (

@@ -50,5 +50,15 @@ def test_other_alphabets_are_judged_like_latin_ones(spark):
         assert [v.kept for v in found] == [True, True, False], first
 
 
+def test_long_prose_may_hold_a_table_or_a_list_but_not_consist_of_them(spark):
+    prose = made_up_prose(8000)
+    chance = random.Random(9)
+    table = "\n".join(f"{year} | {chance.randint(100, 999)} | {chance.randint(10, 99)} | total" for year in range(1750, 2010))
+    names = "\n".join(f"{chance.choice(['Ann', 'Ben', 'Carla', 'Dmitri'])} {chance.choice(['Aster', 'Birch', 'Cedar', 'Dogwood', 'Elm'])}"
+                      for _ in range(450))
+    texts = [f"{prose[:20000]}\n{part}\n{prose[20000:]}" for part in (table, names)]
+    assert [v.kept for v in judged(spark, [prose, *texts, f"{prose[:6000]}\n{table}\n{names}"])] == [True, True, True, False]
+
+
 def test_empty_table(spark):
     assert spark.createDataFrame([], "text string").select(quality.judge(F.col("text"))).collect() == []
