@@ -2,7 +2,7 @@
 
 Text that says the same thing again and again compresses far better than prose, and
 encoded or random text far worse.  How well prose compresses depends on its length, so
-the whole document is held against the band for its length, and every full chunk of it
+the whole document is held against the band for its length, and every chunk of it
 against one band for chunks, which finds bad stretches in a long text.  How much of a text
 they may take is limited by share: a long clean text can hold a table or a list of names.
 
@@ -89,10 +89,16 @@ def letters_as_bytes(data: bytes) -> bytes:
 
 
 def bad_shares(data: bytes, lowest: float, highest: float, step: int, compress) -> tuple[float, float]:
-    """Shares of a text in full chunks that compress worse than ``lowest`` and better than ``highest``."""
-    chunks = [step / len(compress(data[at:at + step])) for at in range(0, len(data) - step + 1, step)]
-    return (step * sum(ratio < lowest for ratio in chunks) / len(data),
-            step * sum(ratio > highest for ratio in chunks) / len(data))
+    """Shares of a text in chunks that compress worse than ``lowest`` and better than ``highest``.
+    The last chunk ends with the text and can overlap the one before; no byte counts twice."""
+    starts = [*range(0, len(data) - step, step), len(data) - step]
+    chunks = [step / len(compress(data[at:at + step])) for at in starts]
+
+    def share(bad: list[bool]) -> float:
+        overlap = step - (starts[-1] - starts[-2]) if bad[-2:] == [True, True] else 0
+        return (step * sum(bad) - overlap) / len(data)
+
+    return share([ratio < lowest for ratio in chunks]), share([ratio > highest for ratio in chunks])
 
 
 def inside(text: str, bands: CompressionBands, compress) -> bool:
@@ -106,6 +112,8 @@ def inside(text: str, bands: CompressionBands, compress) -> bool:
     least, most = next(((a, b) for size, a, b in bands.whole if len(data) <= size), bands.whole[-1][1:])
     if not slack * least <= whole <= most:
         return False
+    if len(data) < bands.chunk_bytes:
+        return True
     encoded, repetitive = bad_shares(data, slack * bands.chunk[0], bands.chunk[1], bands.chunk_bytes, compress)
     return encoded <= bands.most_encoded and repetitive <= bands.most_repetitive
 

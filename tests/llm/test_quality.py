@@ -60,5 +60,12 @@ def test_long_prose_may_hold_a_table_or_a_list_but_not_consist_of_them(spark):
     assert [v.kept for v in judged(spark, [prose, *texts, f"{prose[:6000]}\n{table}\n{names}"])] == [True, True, True, False]
 
 
+def test_encoded_end_of_a_long_text_is_found(spark):
+    prose = made_up_prose(9000)[:40960]
+    noise = base64.b64encode(random.Random(4).randbytes(2700)).decode()  # made up: stands for an attachment
+    texts = [prose, prose + noise, prose[:38500] + noise, prose[:4096] + noise]
+    assert [v.kept for v in judged(spark, texts)] == [True, False, False, False]
+
+
 def test_empty_table(spark):
     assert spark.createDataFrame([], "text string").select(quality.judge(F.col("text"))).collect() == []
