@@ -18,8 +18,10 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 # The elements beyond which such an end does not reach.
 HOLDERS = set("ul ol dl table tbody thead div section article main aside nav form body select blockquote".split())
 
+# Of the hidden elements only svg can close itself; it then hides nothing after it.
 TAG = re.compile(
-    rf"(?is)<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"""(?is)<svg(?=[\s/])(?>(?:[^<>"']|"[^"]*"|'[^']*')*+>|[^>]*>)(?<=/>)|"""
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+|[^>]*)>""")
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 WORD = re.compile(r"[a-z]+")

@@ -31,6 +31,14 @@ def test_blocks_of_a_page():
     assert found[3].ancestors[-2:] == (("div", "content"), ("p",))
 
 
+@pytest.mark.parametrize("part", [
+    '<svg class="icon" viewBox="0 0 9 9"/>', "<svg/>", '<svg aria-label="a > b" />', "<title-bar></title-bar>",
+    "<object-view id=x></object-view>", "<svg><path d='M0 0'/><text>no</text></svg>", "<svg\n><g/>no</svg>", "<script/>no</script>"])
+def test_hidden_elements_hide_only_their_own_content(part):
+    found = leaf_blocks(f"<p>Before</p>{part}<p>After</p><svg><text>no</text></svg><p>Last</p>")
+    assert [b.text for b in found] == ["Before", "After", "Last"]
+
+
 def test_main_text_of_a_page(model):
     assert model.extract(PAGE) == ("A & B First paragraph with bold words, long enough to be a sentence. "
                                    "Second one here, and it goes on for a while as well.")
