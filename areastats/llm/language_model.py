@@ -56,10 +56,13 @@ def _ngrams(block: Block, order: int) -> tuple[np.ndarray, list[np.ndarray], np.
 
 def _estimates(counts: list[np.ndarray], first: np.ndarray, texts: int, tokens: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Maximum-likelihood probability of every token by order, and how often its longest
-    context was seen.  ``counts`` has the count of each token's n-gram by order."""
-    found, seen = [counts[0] / max(tokens, 1)], np.full(len(first), tokens)
-    for lower, own in zip(counts, counts[1:]):
-        seen = np.where(first, texts, np.append(0, lower[:-1]))
+    context was seen.  ``counts`` has the count of each token's n-gram by order.
+
+    N-grams that share a hash share their count, so none counts more often than its context."""
+    found, seen, own = [counts[0] / max(tokens, 1)], np.full(len(first), tokens), counts[0]
+    for longer in counts[1:]:
+        seen = np.where(first, texts, np.append(0, own[:-1]))
+        own = np.minimum(longer, seen)
         found.append(own / np.maximum(seen, 1))
     return found, seen
 

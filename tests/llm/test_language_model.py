@@ -57,6 +57,13 @@ def test_chances_of_all_next_words_sum_to_one(spark):
     assert found[10_001] < 0 and found[10_000] < 0
 
 
+def test_no_estimate_exceeds_one_when_ngrams_share_a_hash():
+    counts = [np.array([5, 2, 4]), np.array([3, 40, 1]), np.array([3, 40, 2])]
+    found, seen = language_model._estimates(counts, np.array([True, False, False]), 4, 20)
+    assert [list(x) for x in found] == [[0.25, 0.1, 0.2], [0.75, 1, 0.5], [0.75, 1, 0.4]]
+    assert list(seen) == [4, 3, 5]
+
+
 def test_weights_favour_the_better_estimate():
     learned = language_model.learn_weights(np.array([1, 1, 2]), np.array([[0.01, 0.5], [0.01, 0.4], [0.2, 0.0]]), np.array([5, 5, 9]))
     assert learned[1][1] > 0.99 and learned[2][0] > 0.99
