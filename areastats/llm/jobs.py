@@ -126,14 +126,14 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log-probability of every document under an n-gram model of the corpus.
+    """Log-probability of every document under a trigram model of the corpus.
 
     One document in seven, chosen by a hash of its id, is held out of the training;
     another seventh teaches the mixture weights.  Columns: doc_id, held_out, n_tokens,
     n_known, train_tokens, base_score, score.
     """
     part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
-    return language_model.score_texts(_documents(spark, base_dir), "doc_id", "text", part == 2, part == 3)
+    return language_model.score_texts(_documents(spark, base_dir), "doc_id", "text", part == 2, part == 3, order=3)
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

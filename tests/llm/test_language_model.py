@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from areastats.llm import language_model
+from areastats.llm import jobs, language_model
 from tests.llm import brute
 
 
@@ -49,6 +49,23 @@ def test_context_helps_on_documents_held_out(spark):
     assert gain > 0.9 * np.log10(300 / 4) * 0.8
 
 
+def test_scores_of_a_corpus_use_two_words_of_context(spark, tmp_path):
+    # Made-up language: a word follows from the two before it, and one alone says nothing.
+    chance = random.Random(6)
+
+    def text():
+        found = [chance.randrange(20), chance.randrange(20)]
+        for _ in range(120):
+            found.append(sum(found[-2:]) % 20)
+            if chance.random() < 0.1:
+                found.append(chance.randrange(20))
+        return " ".join(f"w{k}" for k in found)
+
+    spark.createDataFrame([(k, text()) for k in range(200)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    held = [r for r in jobs.model_scores(spark, str(tmp_path)).collect() if r.held_out]
+    assert sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held) > 0.5
+
+
 def test_chances_of_all_next_words_sum_to_one(spark):
     rows = [(k, " ".join(random.Random(k).choices("abcd", k=9))) for k in range(60)]
     # Single-letter vocabulary: a text "x y" differs from "x" only by what follows x.
