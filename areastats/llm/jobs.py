@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole table: jobs taking (spark, base_dir).
 
-``base_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars) and
-``pages.parquet`` (page_id, url, html).
+``base_dir`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
+``pages.parquet`` (page_id, url, html), ``benchmark.parquet`` (item_id, text) and
+``labels.parquet`` (doc_id, quality, toxic).
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm import (
-    bpe, exact_dedup, jaccard_join, language_model, main_text, mixing, page_layouts, quality, sharding, url_rules,
+    bpe, exact_dedup, jaccard_join, language_model, lexical_search, main_text, mixing, page_layouts, quality, sharding, toxicity,
+    url_rules,
 )
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -143,3 +145,27 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     return jaccard_join.find_similar(_documents(spark, base_dir), "doc_id", "text").select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the terms they share.
+
+    Columns: item_id, rank, doc_id, score.
+    """
+    items = spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    return lexical_search.rank_documents(_documents(spark, base_dir), items, "doc_id", "text", "item_id", "text").select(
+        F.col("item").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned from labelled documents.
+
+    One document in three, chosen by a hash of its id, teaches nothing and can test the
+    scores.  Columns: doc_id, held_out, score, predicted (1 from a score of 0.7 on).
+    """
+    documents = _documents(spark, base_dir).select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.learn(documents.filter(~held_out).join(labels, "doc_id"), "text", "toxic")
+    return documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))

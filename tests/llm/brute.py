@@ -95,3 +95,43 @@ def url_verdict(url, rules=RULES, otherwise="allow"):
         if (host == own or host.endswith("." + own)) and path.startswith("/" + start):
             best = max(best or (0,), (len(rule), len(own), rule, verdict))
     return host, path, best and best[2], best[3] if best else otherwise
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def ranked(documents, items, top):
+    """(key, text) rows to a sorted list of (item, rank, key, score)."""
+    counts = [(key, Counter(TERM.findall((text or "").translate(LOWER)))) for key, text in documents]
+    counts = [(key, found) for key, found in counts if found]
+    n_documents, length = len(counts), sum(sum(found.values()) for _, found in counts)
+    having = Counter(term for _, found in counts for term in found)
+    out = []
+    for item, text in items:
+        terms, scores = set(TERM.findall((text or "").translate(LOWER))), []
+        for key, found in counts:
+            m = 10 + 90 * sum(found.values()) * n_documents // length
+            score = sum(math.floor(1000 * math.log((2 * n_documents + 2) / (2 * having[t] + 1)))
+                        * (1_000_000_000 * found[t] // (1000 * found[t] + 8 * m)) for t in terms if found[t])
+            if score > 0:
+                scores.append((-score, key))
+        out += [(item, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:top], 1)]
+    return sorted(out)
+
+
+def openings(conversations):
+    """{conversation: [(role, text), ...]} to a sorted list of (smallest conversation, depth, that of
+    the parent, conversations, children, leaves, saved words, digest of those that end there)."""
+    members = {}
+    for key, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(key)
+    out = []
+    for node, keys in members.items():
+        below = [x for x in members if x[:len(node)] == node]
+        children = [x for x in below if len(x) == len(node) + 1]
+        leaves = [x for x in below if not any(len(y) == len(x) + 1 and y[:-1] == x for y in below)]
+        saved = sum((len(members[x]) - 1) * len(WORD.findall(x[-1][1])) for x in below if x)
+        ends = ",".join(str(k) for k in sorted(keys) if len(conversations[k]) == len(node))
+        out.append((min(keys), len(node), min(members[node[:-1]]) if node else None, len(keys), len(children), len(leaves), saved, sha256(ends)))
+    return sorted(out, key=str)
