@@ -9,8 +9,10 @@ never leave the executors.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,62 +132,61 @@ def boxcox_value(x: F.Column, lam: F.Column) -> F.Column:
     return F.when(lam == 0, F.log(x)).otherwise((F.pow(x, lam) - 1) / lam)
 
 
+def _power_spreads(df: DataFrame, powers: dict[str, np.ndarray], centres: dict[str, float]) -> dict[str, np.ndarray]:
+    """Population variance of each column after each of its ``powers``.  Every partition adds up
+    its own values, taken from the transformed centre to keep the sums exact."""
+    cols = list(powers)
+
+    def transformed(values: np.ndarray, lam: np.ndarray) -> np.ndarray:
+        safe = np.where(lam == 0, 1.0, lam)
+        return np.where(lam == 0, np.log(values), (values ** safe - 1) / safe)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {c: np.zeros((3, len(powers[c]))) for c in cols}
+        for batch in batches:
+            for c in cols:
+                values = batch[c].dropna().to_numpy(dtype=float)[:, None]
+                away = transformed(values, powers[c]) - transformed(np.array([[centres[c]]]), powers[c])
+                sums[c] += [np.full(len(powers[c]), float(len(values))), away.sum(0), (away ** 2).sum(0)]
+        for c in cols:
+            yield pd.DataFrame({"column": c, "i": np.arange(len(powers[c])), "n": sums[c][0], "s": sums[c][1], "q": sums[c][2]})
+
+    partial = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(
+        add_up, "column string, i int, n double, s double, q double")
+    found = {c: np.zeros(len(powers[c])) for c in cols}
+    for column, i, n, s, q in partial.groupBy("column", "i").agg(F.sum("n"), F.sum("s"), F.sum("q")).collect():
+        found[column][i] = q / n - (s / n) ** 2
+    return found
+
+
 def boxcox_fit(df: DataFrame, cols: Sequence[str], lo: float = -5.0, hi: float = 5.0,
                grid: int = 41, rounds: int = 5, digits: int = 6) -> dict[str, float | None]:
     """Box-Cox power maximising the profile log-likelihood
     ``(lam - 1) * sum(ln x) - n/2 * ln(var_pop(y_lam))`` per column, within [lo, hi].
 
-    Each round evaluates a grid of powers for every column in one grouped
-    aggregation (numerically stable ``var_pop``; each column's own grid is
-    looked up by column name), then narrows every interval around its best
-    point; five rounds of 41 points pin lam to about 2e-7.  The result is
-    rounded to ``digits`` places: below that the likelihood differences are
-    smaller than the rounding noise of the sums, whose order varies between
-    runs.  Columns with a value <= 0 get None; without columns the result is empty.
+    Each round evaluates a grid of powers for every column in one pass, then narrows every
+    interval around its best point; five rounds of 41 points pin lam to about 2e-7.  The
+    result is rounded to ``digits`` places: below that the likelihood differences are
+    smaller than the rounding noise of the sums, whose order varies between runs.  Columns
+    with a value <= 0 get None; without columns the result is empty.
     """
     if not cols:
         return {}
-    vals = long_values(df, cols).filter(F.col("value").isNotNull())
-    base = vals.groupBy("column").agg(F.count("value").alias("n"),
-                                      F.sum(F.log(F.when(F.col("value") > 0, F.col("value"))))
-                                      .alias("sum_log"),
-                                      F.min("value").alias("min")).collect()
-    info = {r["column"]: r for r in base}
+    logs = [F.sum(F.log(F.when(F.col(c) > 0, F.col(c).cast("double")))).alias(f"log_{c}") for c in cols]
+    base = df.agg(*[F.count(c).alias(f"n_{c}") for c in cols], *[F.min(F.col(c).cast("double")).alias(f"min_{c}") for c in cols], *logs).first()
+    active = [c for c in cols if base[f"min_{c}"] is not None and base[f"min_{c}"] > 0]
     fitted: dict[str, float | None] = {c: None for c in cols}
-    active = [c for c in cols if c in info and info[c]["min"] is not None and info[c]["min"] > 0]
-    if not active:
-        return fitted
     bounds = {c: (lo, hi) for c in active}
-    vals = vals.filter(F.col("column").isin(active)).persist()
-    spark = df.sparkSession
-    for _ in range(rounds):
-        # Each column's grid travels as rows of a small broadcast table joined by
-        # column name: one aggregate per (column, grid point), the same plan every round.
-        grids = spark.createDataFrame(
-            [(c, i, float(bounds[c][0] + (bounds[c][1] - bounds[c][0]) * i / (grid - 1)))
-             for c in active for i in range(grid)], "column string, i int, lam double")
-        gridded = vals.join(F.broadcast(grids), "column")
-        var = gridded.groupBy("column", "i").agg(
-            F.var_pop(boxcox_value(F.col("value"), F.col("lam"))).alias("v"))
-        rows: dict[str, dict[int, float]] = {}
-        for r in var.collect():
-            rows.setdefault(r["column"], {})[r["i"]] = r["v"]
-        for c in active:
-            a, b = bounds[c]
-            width = (b - a) / (grid - 1)
-            n, s = info[c]["n"], info[c]["sum_log"]
-            best, best_i = None, 0
-            for i in range(grid):
-                var = rows.get(c, {}).get(i)
-                if var is None or var <= 0:
-                    continue
-                llf = (a + i * width - 1) * s - n / 2 * math.log(var)
-                if best is None or llf > best:
-                    best, best_i = llf, i
-            centre = a + best_i * width
-            fitted[c] = centre
-            bounds[c] = (max(lo, centre - width), min(hi, centre + width))
-    vals.unpersist()
+    centres = {c: math.exp(base[f"log_{c}"] / base[f"n_{c}"]) for c in active}
+    for _ in range(rounds if active else 0):
+        powers = {c: np.linspace(*bounds[c], grid) for c in active}
+        for c, spread in _power_spreads(df, powers, centres).items():
+            with np.errstate(divide="ignore"):
+                likelihood = (powers[c] - 1) * base[f"log_{c}"] - base[f"n_{c}"] / 2 * np.log(np.maximum(spread, 0))
+            # Without any spread every power is as good; the first one is taken.
+            best = int(np.argmax(np.where(spread > 0, likelihood, -np.inf)))
+            fitted[c], width = float(powers[c][best]), powers[c][1] - powers[c][0]
+            bounds[c] = max(lo, fitted[c] - width), min(hi, fitted[c] + width)
     return {c: (None if v is None else round(v, digits)) for c, v in fitted.items()}
 
 

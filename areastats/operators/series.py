@@ -7,6 +7,9 @@ never has to leave its task.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -62,34 +65,48 @@ def expanding_folds(train: DataFrame, initial: int = 10, id_col: str = "series_i
     return out.select(id_col, F.col("fold").cast("int"), ts_col, "role")
 
 
-def _linear_ar_forecast(pdf: pd.DataFrame, lags: int, steps: int, min_rows: int) -> pd.DataFrame:
-    pdf = pdf.dropna(subset=["value"]).sort_values("ts")
-    y = pdf["value"].to_numpy(dtype=float)
-    if len(y) < min_rows:
-        return pd.DataFrame({"series_id": pd.Series([], dtype=object),
-                             "step": pd.Series([], dtype="int32"),
-                             "ts": pd.Series([], dtype=object),
-                             "prediction": pd.Series([], dtype=float)})
-    rows = np.array([np.concatenate([[1.0], y[t - lags:t][::-1]]) for t in range(lags, len(y))])
-    coef, *_ = np.linalg.lstsq(rows, y[lags:], rcond=None)
-    history = list(y)
-    last = pd.Timestamp(pdf["ts"].iloc[-1])
-    out = []
-    for step in range(1, steps + 1):
-        x = np.concatenate([[1.0], np.array(history[-lags:])[::-1]])
-        pred = float(x @ coef)
-        history.append(pred)
-        out.append((pdf["series_id"].iloc[0], step, (last + pd.DateOffset(years=step)).date(), pred))
+def later(day: dt.date, years: int) -> dt.date:
+    """The same day some years later."""
+    return (pd.Timestamp(day) + pd.DateOffset(years=years)).date()
+
+
+def inputs_on(series: pd.DataFrame, day: dt.date, exog: list[str]) -> np.ndarray | None:
+    """Further inputs of one series on a day, None if one is missing; empty without ``exog``."""
+    if not exog:
+        return np.zeros(0)
+    found = series.loc[series["ts"] == day, exog].dropna().to_numpy(dtype=float)
+    return found[0] if len(found) else None
+
+
+def _linear_ar_forecast(pdf: pd.DataFrame, lags: int, steps: int, min_rows: int, exog: list[str]) -> pd.DataFrame:
+    known = pdf.dropna(subset=["value", *exog]).sort_values("ts")
+    y, inputs, out = known["value"].to_numpy(dtype=float), known[exog].to_numpy(dtype=float), []
+    if len(y) >= max(min_rows, lags + 1):
+        rows = np.array([np.concatenate([[1.0], y[t - lags:t][::-1], inputs[t]]) for t in range(lags, len(y))])
+        coef, *_ = np.linalg.lstsq(rows, y[lags:], rcond=None)
+        history = list(y)
+        for step in range(1, steps + 1):
+            day = later(known["ts"].iloc[-1], step)
+            coming = inputs_on(pdf, day, exog)
+            if coming is None:
+                break
+            history.append(float(np.concatenate([[1.0], history[-1:-lags - 1:-1], coming]) @ coef))
+            out.append((known["series_id"].iloc[0], step, day, history[-1]))
     return pd.DataFrame(out, columns=["series_id", "step", "ts", "prediction"])
 
 
 def forecast_linear_ar(train: DataFrame, lags: int = 3, steps: int = 4, min_rows: int = 5,
-                       id_col: str = "series_id") -> DataFrame:
-    """Recursive ``steps``-ahead forecasts from ``y_t = c + sum a_i y_{t-i}`` fitted by least
-    squares per series (NULL values dropped first); one pandas group per series."""
+                       id_col: str = "series_id", exog_cols: Sequence[str] = ()) -> DataFrame:
+    """Recursive ``steps``-ahead forecasts from ``y_t = c + sum a_i y_{t-i} + sum b_j x_{j,t}``
+    fitted by least squares per series; one pandas group per series.
+
+    ``exog_cols`` are the further inputs x.  With them, ``train`` also has a row for each year
+    to forecast, with its inputs and a NULL value; forecasts end before the first year
+    without them.  Other years without a value or an input are left out.
+    """
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _linear_ar_forecast(pdf, lags, steps, min_rows)
-    return (train.select(F.col(id_col).alias("series_id"), "ts", "value")
+        return _linear_ar_forecast(pdf, lags, steps, min_rows, list(exog_cols))
+    return (train.select(F.col(id_col).alias("series_id"), "ts", "value", *exog_cols)
             .groupBy("series_id")
             .applyInPandas(fit, "series_id string, step int, ts date, prediction double"))
 

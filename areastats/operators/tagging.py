@@ -45,20 +45,23 @@ def unmatched_names(areas: DataFrame, groups: TagGroups, layer: str = "community
 
 
 def tagged_areas(areas: DataFrame, groups: TagGroups, layer: str = "community") -> DataFrame:
-    """``area_id, priority`` for every area of ``layer`` whose name is listed in a group."""
-    names = group_table(areas.sparkSession, groups)
-    layer_areas = areas.filter(F.col("area_type") == F.lit(layer)).select(
-        F.col("id").alias("area_id"), "name")
-    return layer_areas.join(F.broadcast(names), "name").select("area_id", "priority")
+    """``area_id, priority`` for every area of ``layer`` whose name is listed in a group; an
+    area listed in several groups has the priority of the last one."""
+    priority = F.coalesce(*[F.when(F.col("name").isin(list(names)), F.lit(i))
+                            for i, (_, names) in reversed(list(enumerate(groups))) if names],
+                          F.lit(None).cast("int"))
+    return (areas.filter(F.col("area_type") == F.lit(layer))
+            .select(F.col("id").alias("area_id"), priority.alias("priority")).filter("priority IS NOT NULL"))
 
 
 def link_priority(bridge: DataFrame, areas: DataFrame, groups: TagGroups,
                   layer: str = "community", link_id: str = "allegation_id") -> DataFrame:
     """Highest group priority reached by each linked incident: ``link_id, priority``.
 
-    The bridge is joined to the tagged areas, few enough for Spark to broadcast; the per-incident maximum is aggregated map-side before the one
-    shuffle on the incident key, so repeated bridge rows cost nothing extra and
-    a popular area does not concentrate work in one task.
+    The tagged areas come from the area table by an expression on its names, so Spark knows
+    how small they are and sends them to the bridge, which stays where it is.  The maximum
+    of each incident is taken before the one shuffle on the incident key, so repeated bridge
+    rows cost nothing extra and a popular area does not concentrate work in one task.
     """
     marked = tagged_areas(areas, groups, layer)
     return (bridge.select(link_id, "area_id")

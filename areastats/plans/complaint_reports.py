@@ -1,14 +1,15 @@
 """Reports on complaints and the officers they accuse: complaints per serving officer, how
-accusations end, complaints about weapons, and the load of each police unit."""
+accusations end and how fast, complaints about weapons, the load of each police unit, and
+how often accused colleagues were accused elsewhere."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.operators import districts, intervals, rates
 from areastats.plans import district_reports, side_reports
-from areastats.plans.city import FIRST_REPORT_YEAR
+from areastats.plans.city import FIRST_REPORT_YEAR, LAST_DATA_YEAR
 from areastats.sources.tables import Tables
 
 
@@ -102,6 +103,43 @@ def unit_complaint_load(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("officer_id").alias("officers"))
 
 
+def investigation_duration_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of investigations still open after so many days, per side, with unfinished ones
+    counted for as long as they were watched (a Kaplan-Meier curve).
+
+    Investigations are counted per side and length first, so the running sums see at most one
+    row a day.
+    """
+    t = Tables(spark, base_dir)
+    last_day = F.lit(f"{LAST_DATA_YEAR}-12-31").cast("date")
+    started = t.officer_allegation.filter("start_date IS NOT NULL").select(
+        F.col("allegation_id").alias("crid"), F.to_date("start_date").alias("start"),
+        F.when(F.to_date("end_date") <= last_day, F.to_date("end_date")).alias("end"))
+    lengths = (started.join(side_reports.complaint_sides(t), "crid")
+               .groupBy("side", F.datediff(F.coalesce("end", last_day), "start").alias("days"))
+               .agg(F.count("*").alias("watched"), F.count("end").alias("ended")).filter("days >= 0"))
+    by_length = Window.partitionBy("side").orderBy("days")
+    at_risk = F.sum("watched").over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    return lengths.withColumn("at_risk", at_risk).filter("ended > 0").select(
+        "side", "days", "at_risk", "ended", F.product(1 - F.col("ended") / F.col("at_risk")).over(by_length).alias("still_open"))
+
+
+def officer_peer_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the colleagues accused together with an officer were accused in other complaints.
+
+    Columns: officer_id, complaints, meetings (complaints times colleagues accused there),
+    peer_complaints (mean over the meetings, NULL without any).  Sums per complaint stand in
+    for its pairs of officers, so a complaint against very many stays one row each.
+    """
+    accused = Tables(spark, base_dir).officer_allegation.filter("officer_id IS NOT NULL").select("officer_id", "allegation_id").distinct()
+    complaints = accused.groupBy("officer_id").agg(F.count("*").alias("complaints"))
+    counted = accused.join(complaints, "officer_id")
+    together = counted.groupBy("allegation_id").agg(F.count("*").alias("officers"), F.sum(F.col("complaints") - 1).alias("others"))
+    return (counted.join(together, "allegation_id").groupBy("officer_id", "complaints")
+            .agg(F.sum(F.col("officers") - 1).alias("meetings"), F.sum(F.col("others") - F.col("complaints") + 1).alias("_sum"))
+            .select("officer_id", "complaints", "meetings", F.when(F.col("meetings") > 0, F.col("_sum") / F.col("meetings")).alias("peer_complaints")))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 OFFICER_COMPLAINT_RATE_SQL = "WITH" + district_reports._DISTRICT_MAP + f""",
 linked AS (
@@ -160,3 +198,28 @@ placed AS (
 SELECT CAST(extract(year FROM day) AS INT) AS years, unit_id, count(*) AS accusations,
        count(DISTINCT crid) AS complaints, count(DISTINCT officer_id) AS officers
 FROM placed GROUP BY 1, 2"""
+
+INVESTIGATION_DURATION_CURVE_SQL = "WITH" + side_reports._SIDE_TAGS + """,
+watched AS (
+  SELECT t.city_side AS side, CAST(o.end_date AS DATE) <= DATE '2018-12-31' AND o.end_date IS NOT NULL AS over,
+         datediff('day', CAST(o.start_date AS DATE),
+                  CASE WHEN CAST(o.end_date AS DATE) <= DATE '2018-12-31' THEN CAST(o.end_date AS DATE) ELSE DATE '2018-12-31' END) AS days
+  FROM officer_allegation o JOIN (SELECT DISTINCT crid, city_side FROM tags) t ON t.crid = o.allegation_id
+  WHERE o.start_date IS NOT NULL AND t.city_side IS NOT NULL),
+ends AS (
+  SELECT side, days, count(*) AS ended,
+         (SELECT count(*) FROM watched w WHERE w.side = e.side AND w.days >= e.days) AS at_risk
+  FROM watched e WHERE days >= 0 AND over GROUP BY side, days)
+SELECT side, CAST(days AS INT) AS days, at_risk, ended,
+       product(1 - ended / at_risk::DOUBLE) OVER (PARTITION BY side ORDER BY days) AS still_open
+FROM ends"""
+
+OFFICER_PEER_EXPOSURE_SQL = """
+WITH accused AS (SELECT DISTINCT officer_id, allegation_id FROM officer_allegation WHERE officer_id IS NOT NULL),
+n AS (SELECT officer_id, count(*) AS complaints FROM accused GROUP BY officer_id),
+met AS (
+  SELECT a.officer_id, count(*) AS meetings, avg(n.complaints - 1.0) AS peer_complaints
+  FROM accused a JOIN accused b ON b.allegation_id = a.allegation_id AND b.officer_id <> a.officer_id
+  JOIN n ON n.officer_id = b.officer_id GROUP BY a.officer_id)
+SELECT n.officer_id, n.complaints, coalesce(met.meetings, 0) AS meetings, met.peer_complaints::DOUBLE AS peer_complaints
+FROM n LEFT JOIN met ON met.officer_id = n.officer_id"""

@@ -5,6 +5,8 @@ the number of officers on each side."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +75,8 @@ def _six_lag_forest(train: DataFrame) -> DataFrame:
     return forests.forecast(sized, STEPS)
 
 
-def _search(train: DataFrame) -> DataFrame:
-    return forests.backtest(train, LAG_GRID, TREE_GRID, DEPTH_GRID, INITIAL_TRAIN)
+def _search(train: DataFrame, exog_cols: Sequence[str] = ()) -> DataFrame:
+    return forests.backtest(train, LAG_GRID, TREE_GRID, DEPTH_GRID, INITIAL_TRAIN, exog_cols)
 
 
 def _refit(train: DataFrame, search: DataFrame) -> DataFrame:
@@ -121,6 +123,33 @@ def headcount_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("value").alias("actual"), "prediction"))
 
 
+def headcount_forecast_by_complaints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Officers per side four years ahead, forecast from earlier headcounts and from the
+    year's complaints per 10,000 people, next to the true numbers.
+
+    The complaint rates of the forecast years are taken as known.  The tables
+    headcount_by_complaints_backtest (error of every candidate) and
+    headcount_by_complaints_error (error on the test years with and without the complaint
+    rate) are replaced.
+    """
+    t, rate = Tables(spark, base_dir), ["complaints_per_10k"]
+    per_side = side_reports.annual_rate_by_side(spark, base_dir).select(
+        F.col("side").alias("series_id"), F.make_date("year", F.lit(1), F.lit(1)).alias("ts"),
+        (10000.0 * round_half_even(F.col("rate"), 4)).alias(rate[0]))
+    split = series.train_test(headcount_series(t).join(per_side, ["series_id", "ts"], "left").na.fill(0.0, rate), CUT).checkpoint()
+    train, test = (split.filter(F.col("split") == name).drop("split") for name in ("train", "test"))
+    search = replace_table(_search(train, rate), table_path(spark, "headcount_by_complaints_backtest"))
+    coming = train.unionByName(test.withColumn("value", F.lit(None).cast("double")))
+    predictions = forests.forecast(coming.join(search.filter("best"), "series_id"), STEPS, rate).checkpoint()
+    without = _refit(train, _search(train))
+    errors = [series.forecast_errors(found, test).withColumn("with_complaints", F.lit(kind))
+              for found, kind in ((predictions, True), (without, False))]
+    replace_table(errors[0].unionByName(errors[1]), table_path(spark, "headcount_by_complaints_error"))
+    return (test.join(predictions, ["series_id", "ts"]).join(search.filter("best"), "series_id")
+            .select("series_id", F.year("ts").alias("year"), "lags", "trees", "depth", *rate,
+                    F.col("value").cast("long").alias("actual"), "prediction"))
+
+
 def rate_file_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """``series_id, year, value, police_count``: the rate-and-headcount series per side,
     rate per 10,000 people after rounding the rate to four places (halves to even)."""

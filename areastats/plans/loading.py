@@ -5,31 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from areastats.session import new_run_dir
-from areastats.sources import ingest, merge
+from areastats.sources import extracts, ingest, merge
 from areastats.sources.files import write_parquet
-from areastats.sources.tables import Tables
+from areastats.sources.tables import SCHEMAS, Tables
+from areastats.sources.versions import replace_table, table_path
 
 
 def allegation_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Read complaints with the declared schema, quarantine invalid rows with a reason,
-    keep the latest version of each crid, and write both tables to a new run folder.
-    A rerun writes an identical table (the winner per crid is deterministic)."""
-    raw = Tables(spark, base_dir).allegation
-    kept, quarantine = ingest.ingest_complaints(raw)
-    out = new_run_dir(spark, "allegation_ingest")
-    write_parquet(quarantine, f"{out}/quarantine")
-    stored = write_parquet(kept, f"{out}/allegation")
-    return stored.select("crid", "incident_date", "beat_id", "updated_at")
+    """Read complaints with the declared schema, keep the latest version of each crid and set
+    invalid rows aside with a reason.  The tables complaints and complaints_quarantine are
+    replaced, so a rerun leaves the same ones."""
+    kept, quarantine = ingest.ingest_complaints(Tables(spark, base_dir).allegation)
+    replace_table(quarantine, table_path(spark, "complaints_quarantine"))
+    return replace_table(kept, table_path(spark, "complaints")).select("crid", "incident_date", "beat_id", "updated_at")
 
 
 def bridge_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct complaint-area links whose area and complaint exist; orphans are written
-    to a quarantine table with the reason."""
+    """Distinct complaint-area links whose area and complaint exist.  The tables
+    complaint_areas and complaint_areas_quarantine (other links, with the reason) are replaced."""
     t = Tables(spark, base_dir)
-    out = new_run_dir(spark, "bridge_ingest")
-    checked = write_parquet(ingest.check_links(t.allegation_area, t.area, t.allegation), f"{out}/checked")
-    write_parquet(checked.filter("reason IS NOT NULL"), f"{out}/quarantine")
-    return write_parquet(checked.filter("reason IS NULL").drop("reason"), f"{out}/allegation_area")
+    checked = write_parquet(ingest.check_links(t.allegation_area, t.area, t.allegation), f"{new_run_dir(spark, 'bridge_ingest')}/checked")
+    replace_table(checked.filter("reason IS NOT NULL"), table_path(spark, "complaint_areas_quarantine"))
+    return replace_table(checked.filter("reason IS NULL").drop("reason"), table_path(spark, "complaint_areas"))
+
+
+def load_complaint_files(spark: SparkSession, path: str) -> DataFrame:
+    """Sound complaints of the CSV extract at ``path``.  The tables extracted_complaints and
+    extracted_complaints_quarantine (broken records with the reason) are replaced."""
+    sound, broken = extracts.load_extract(spark, path, SCHEMAS["allegation"])
+    replace_table(broken, table_path(spark, "extracted_complaints_quarantine"))
+    return replace_table(sound, table_path(spark, "extracted_complaints"))
 
 
 def merge_complaints(spark: SparkSession, existing: DataFrame, batch: DataFrame) -> DataFrame:

@@ -187,8 +187,9 @@ def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _boxcox_fit(panel: DataFrame) -> tuple[dict[str, float], dict[str, float | None]]:
-    skews = {r["column"]: r["skew"] for r in profile.column_skew(panel, FEATURES).collect()}
-    chosen = [c for c in FEATURES if skews.get(c) is not None and skews[c] > SKEW_LIMIT]
+    features = [c for c in FEATURES if c in panel.columns]
+    skews = {r["column"]: r["skew"] for r in profile.column_skew(panel, features).collect()} if features else {}
+    chosen = [c for c in features if skews.get(c) is not None and skews[c] > SKEW_LIMIT]
     return {c: skews[c] for c in chosen}, prep.boxcox_fit(panel, chosen)
 
 
@@ -353,14 +354,52 @@ def selected_feature_predictions(spark: SparkSession, base_dir: str) -> DataFram
     return fits.rows.select(*KEYS, "split", predicted.alias("_p")).select(*KEYS, "split", "_p.*")
 
 
-def regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def less_skewed(split: DataFrame) -> tuple[DataFrame, list[tuple[str, float, float]]]:
+    """The panel with its skewed features brought close to a normal distribution, and
+    ``feature, skew, power`` of those changed.  Skew and power come from the training rows; a
+    feature with a NULL or a value of 0 or less in any row stays as it is."""
+    usable = split.agg(*[F.min(F.coalesce(F.col(c) > 0, F.lit(False))).alias(c) for c in FEATURES]).first()
+    skews, powers = _boxcox_fit(split.filter("split = 'train'").select(*[c for c in FEATURES if usable[c]]))
+    changed = {c: power for c, power in powers.items() if power is not None}
+    out = split.withColumns({c: prep.boxcox_value(F.col(c).cast("double"), F.lit(power)) for c, power in changed.items()})
+    return out, [(c, float(skews[c]), power) for c, power in changed.items()]
+
+
+def skew_corrected_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of ridge models of the unit size with features as they are and after a Box-Cox
+    transform of the skewed ones, on training and unseen rows.
+
+    Columns: features ('as_is' or 'boxcox'), split, alpha (best penalty over folds of the
+    training rows), n, r2, rmse.  The table corrected_features (skew and power of every
+    transformed feature) is replaced.
+    """
+    split = split_panel(spark, base_dir).checkpoint()
+    corrected, changed = less_skewed(split)
+    replace_table(spark.createDataFrame(changed, "feature string, skew double, power double"), table_path(spark, "corrected_features"))
+    found = []
+    for name, rows in (("as_is", split), ("boxcox", corrected)):
+        d = design(rows, rows.filter("split = 'train'"), ("split",))
+        folds = _fold_grams(d.rows.filter("split = 'train'"), d.x_cols)
+        unseen = linear.gram_matrices(d.rows.filter("split = 'test'"), d.x_cols, TARGET)[None]
+        alpha, train = _best_alpha(folds, RIDGE_ALPHAS, linear.ridge), sum(folds.values())
+        b, w = linear.ridge(train, alpha)
+        found += [(name, part, alpha, *linear.r2_rmse(g, b, w)) for part, g in (("train", train), ("test", unseen))]
+    return spark.createDataFrame(found, "features string, split string, alpha double, n bigint, r2 double, rmse double")
+
+
+def regression_report(spark: SparkSession, base_dir: str, correct_skew: bool = False) -> DataFrame:
     """The whole modelling job in one table of ``section, name, value`` rows: split sizes,
     skewed and dominated columns of the training rows, elimination ranks (1: kept), and the
-    penalties and scores of the models on the kept features.  The panel is built once."""
+    penalties and scores of the models on the kept features.  The panel is built once.
+
+    ``correct_skew`` transforms skewed features first and adds a row ``boxcox_power`` for each.
+    """
     split = split_panel(spark, base_dir)
     train = split.filter("split = 'train'").drop("split")
-    fits = fit_selected(split)
+    modelled, changed = less_skewed(split) if correct_skew else (split, [])
+    fits = fit_selected(modelled)
     found = [("rfe_rank", name, float(rank)) for name, rank in fits.ranks]
+    found += [("boxcox_power", name, power) for name, _, power in changed]
     found += [("alpha", name, alpha) for name, (alpha, _, _) in fits.models.items()]
     for model, part, n, r2, rmse in fits.scores:
         found += [("split_rows", part, float(n))] if model == "ridge" else []
