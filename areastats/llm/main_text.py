@@ -8,27 +8,31 @@ likely labels of a page as a whole.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areastats.llm.page_blocks import LeafBlock, leaf_blocks
+from areastats.llm.page_blocks import Element, LeafBlock, leaf_blocks
 
 LENGTHS = (2, 6, 15, 40, 100, 300)
-# Combinations of surrounding tags that a worker remembers before it starts afresh.
-REMEMBERED = 100_000
 TRAINING_STEPS = 300
 STEP, DECAY = 0.1, 0.002
 
 
-def _around(ancestors: tuple) -> set[str]:
-    """Features of the tags around a block: each tag, each word of their names, and the
-    innermost tag."""
-    found = {f"in {tag}" for tag, *_ in ancestors} | {f"named {word}" for _, *words in ancestors for word in words}
-    return found | ({f"is {ancestors[-1][0]}"} if ancestors else set())
+def _around(element: Element | None) -> set[str]:
+    """Features of the elements around a block: each tag, each name, and the innermost tag."""
+    found = {f"is {element.tag}"} if element else set()
+    while element:
+        found |= _own(element)
+        element = element.outer
+    return found
+
+
+def _own(element: Element) -> set[str]:
+    return {f"in {element.tag}", *(f"named {name}" for name in element.names)}
 
 
 def _form(block: LeafBlock) -> list[str]:
@@ -46,7 +50,6 @@ class MainTextModel:
     features: dict[str, float]
     follows: np.ndarray
     begins: np.ndarray
-    _known: dict[tuple, float] = field(default_factory=dict)
 
     @staticmethod
     def train(pages: list[tuple[str, list[bool]]]) -> MainTextModel:
@@ -54,7 +57,7 @@ class MainTextModel:
         HTML and one label for each of its leaf blocks."""
         chains = [(leaf_blocks(page), labels) for page, labels in pages if labels]
         width = max(len(labels) for _, labels in chains)
-        described = [[_around(b.ancestors) | {*_form(b)} for b in blocks] for blocks, _ in chains]
+        described = [[_around(b.inside) | {*_form(b)} for b in blocks] for blocks, _ in chains]
         names = {name: k for k, name in enumerate(sorted({x for page in described for block in page for x in block}))}
         inputs = np.zeros((len(chains), width, len(names)), np.float32)
         truth, real = np.zeros((len(chains), width), int), np.zeros((len(chains), width), bool)
@@ -80,13 +83,24 @@ class MainTextModel:
                              weights[size:size + 4].reshape(2, 2), weights[size + 4:])
 
     def _support(self, block: LeafBlock) -> float:
-        around = self._known.get(block.ancestors)
-        if around is None:
-            if len(self._known) >= REMEMBERED:
-                self._known.clear()
-            around = self._known[block.ancestors] = sum(self.features.get(x, 0.0) for x in _around(block.ancestors))
+        around = self._passed_on(block.inside)[1] + self.features.get(f"is {block.inside.tag}", 0.0) if block.inside else 0.0
         return around + sum(self.features.get(x, 0.0) for x in _form(block))
 
+    def _passed_on(self, element: Element) -> tuple[frozenset[str], float]:
+        """Features with a weight of an element and all around it, each once, and their sum.
+        They are kept with the element, so deep pages take no longer than flat ones."""
+        new = []
+        while element and element.memo is None:
+            new.append(element)
+            element = element.outer
+        found, total = element.memo if element else (frozenset(), 0.0)
+        for element in reversed(new):
+            own = {x for x in _own(element) if x in self.features and x not in found}
+            if own:
+                found, total = found | own, total + sum(self.features[x] for x in own)
+            element.memo = found, total
+        return found, total
+
     def labels(self, blocks: list[LeafBlock]) -> list[bool]:
         """The most likely labels of a chain of blocks."""
         (stay_out, enter), (leave, stay_in) = self.follows.tolist()

@@ -21,6 +21,8 @@ OTHERS = {
              "div login", "div comments", "section comments", "div comment", "ol comment-list", "article comment",
              "div replies", "div disqus"],
 }
+# Classes that say how an article looks; they name parts that lie elsewhere.
+LOOKS = ["no-sidebar", "has-comments", "with-menu", "has-footer", "no-ads", "hide-share"]
 INSIDE = ["div ad", "aside", "aside ad", "div advert", "div share", "div related", "div comments", "section comments",
           "div notice", "form newsletter", "div sponsored", "footer", "header meta", "nav"]
 
@@ -46,16 +48,35 @@ def _part(part: str, links: bool, chance: random.Random) -> tuple[str, list[bool
     return start + "".join(f"<p>{_words(chance, chance.randint(1, 40))}</p>" for _ in range(count)) + end, [False] * count
 
 
+def _item(chance: random.Random) -> str:
+    """A line of an article, which may be a link as a whole or in part."""
+    text, link = _words(chance, chance.choice([1, 3, 8, 20])), f'<a href="/y">{_words(chance, chance.randint(1, 6))}</a>'
+    return chance.choice([text, text, link, f"{link} {text}", f"{text} {link}"])
+
+
 def _article(chance: random.Random) -> tuple[str, list[bool]]:
-    start, end = _open(chance.choice(ARTICLES), chance)
+    part = chance.choice(ARTICLES)
+    start, end = _open(part + f" {chance.choice(LOOKS)}" * (" " in part and chance.random() < 0.2), chance)
     page, labels = [start], []
     if chance.random() < 0.8:
         page.append(f"<h1>{_words(chance, chance.randint(1, 10))}</h1>")
         labels.append(True)
     for _ in range(chance.randint(1, 9)):
-        tag = chance.choice(["p"] * 8 + ["h2", "li", "blockquote", "pre", "div"])
-        page.append(f"<{tag}>{_words(chance, chance.choice([1, 3, 8, 20, 60, 120]))}</{tag}>")
-        labels.append(True)
+        kind = chance.random()
+        if kind < 0.12:
+            items = [_item(chance) for _ in range(chance.randint(1, 6))]
+            page.append(f"<ul>{''.join(f'<li>{x}</li>' for x in items)}</ul>")
+            labels.extend([True] * len(items))
+        elif kind < 0.2:
+            cells = [_words(chance, chance.randint(1, 4)) for _ in range(2 * chance.randint(1, 4))]
+            rows = [f"<tr><td>{a}</td><td>{b}</td></tr>" for a, b in zip(cells[::2], cells[1::2])]
+            page.append(f"<table>{''.join(rows)}</table>")
+            labels.extend([True] * len(cells))
+        else:
+            tag = chance.choice(["p"] * 8 + ["h2", "li", "blockquote", "pre", "div"])
+            text = _item(chance) if chance.random() < 0.15 else _words(chance, chance.choice([1, 3, 8, 20, 60, 120]))
+            page.append(f"<{tag}>{text}</{tag}>")
+            labels.append(True)
         if chance.random() < 0.08:
             part, own = _part(chance.choice(INSIDE), chance.random() < 0.3, chance)
             page.append(part)

@@ -1,3 +1,4 @@
+import time
 from itertools import product
 
 import numpy as np
@@ -44,6 +45,34 @@ def test_main_text_of_a_page(model):
                                    "Second one here, and it goes on for a while as well.")
 
 
+# Made-up pages, written by hand: the kept text stands between square brackets.
+WRITTEN = [
+    """<body class="home has-footer"><header id="top"><a href="/">The Site</a></header>
+    <article class="post no-sidebar has-comments"><h1>[Ten links]</h1><ul><li><a href="1">[First link]</a></li>
+    <li><a href="2">[Second link]</a> [with a remark]</li></ul><p><a href="3">[A paragraph that is one long link to another page.]</a></p>
+    <table><tr><th>[Year]</th><th>[Rain]</th></tr><tr><td>[1999]</td><td>[12 mm]</td></tr></table></article>
+    <section class="comments"><p>I liked it a lot.</p></section><footer>Imprint</footer></body>""",
+    """<nav><a href="/a">News</a> <a href="/b">Sport</a></nav><main class="with-menu"><h2>[Rain again]</h2>
+    <p>[It rained on Monday, and it will rain again tomorrow, says the office.]</p><aside class="related"><ul><li><a href="x">More rain</a></li></ul></aside>
+    <p>[Bring a coat.]</p></main><aside class="sidebar"><p>Subscribe to our letter.</p></aside>""",
+    """<div class="site-header"><p>Welcome to our pages.</p></div><div class="entry-content is-wide"><p>[Short.]</p><blockquote>[A quote of some words.]</blockquote>
+    <ol><li>[One thing to do]</li><li>[Another thing to do]</li></ol></div><div class="site-footer"><p>All rights reserved.</p></div>""",
+]
+
+
+@pytest.mark.parametrize("page", WRITTEN)
+def test_whole_articles_of_written_pages(model, page):
+    blocks = leaf_blocks(page)
+    wrong = [b.text for b, main in zip(blocks, model.labels(blocks)) if main != ("[" in b.text)]
+    assert wrong == []
+
+
+def test_deep_pages_take_no_longer(model):
+    start = time.process_time()
+    model.extract("".join(f'<div class="a{k % 50}">x' for k in range(60_000)))
+    assert time.process_time() - start < 5
+
+
 def test_accuracy_on_pages_not_seen_in_training(model):
     right = total = 0
     for page, labels in page_layouts.example_pages(200, seed=99):
