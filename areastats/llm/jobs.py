@@ -165,7 +165,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     documents = _documents(spark, base_dir).select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.learn(documents.filter(~held_out).join(labels, "doc_id"), "text", "toxic")
+    labels = toxicity.some_labels(spark.read.parquet(f"{base_dir}/labels.parquet").filter(~held_out), "doc_id", "toxic")
+    model = toxicity.learn(documents.join(labels, "doc_id"), "text", "toxic")
     return documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))

@@ -33,11 +33,13 @@ DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
 # A 1 can stand for both letters, so they count as one.
 SAME = {"l": "i"}
 WORDS = regex.compile(r"[\p{L}\p{M}\p{N}]+").findall
-# A word enters the lexicon if so many toxic texts have it, so many standard deviations
-# above the expected number.  The strongest entries stay; this is the size of the model.
-LEAST_TEXTS = 3
-LEAST_DEVIATIONS = 4.0
-LEXICON_SIZE = 50_000
+# Labelled texts that teach the lexicon, at most: more of them hardly change it.
+LABELLED_TEXTS = 30_000
+# A word enters the lexicon if toxic texts have it too often for chance.  The limit is set so
+# that about this many words of any vocabulary enter by accident.
+ACCIDENTAL_WORDS = 20
+# And its log-odds must reach this, or common words would count for being a little more frequent.
+LEAST_WEIGHT = 1.0
 # A phrase around a lexicon word is harmless if so many texts that aren't toxic have it, and
 # toxic ones have it less often than any text.
 HARMLESS_TEXTS = 3
@@ -115,13 +117,18 @@ class ToxicLexicon:
         return scores(text)
 
 
-def _weight(toxic: int, other: int, all_toxic: int, all_other: int) -> float:
-    """Log-odds of a word that so many toxic and other texts have; 0 if it proves little."""
-    share = (toxic + other) / max(all_toxic + all_other, 1)
-    deviation = math.sqrt(all_toxic * share * (1 - all_toxic / max(all_toxic + all_other, 1)))
-    if toxic < LEAST_TEXTS or toxic - all_toxic * share < LEAST_DEVIATIONS * deviation:
+def _weight(toxic: int, other: int, all_toxic: int, all_other: int, least: float) -> float:
+    """Log-odds of a word that so many toxic and other texts have; 0 if they are low or if chance
+    could explain them, that is, with a probability (Chernoff's bound) above exp(-``least``)."""
+    texts, expected = toxic + other, all_toxic / max(all_toxic + all_other, 1)
+    share = toxic / max(texts, 1)
+    if share <= expected or expected == 0:
         return 0.0
-    return math.log((toxic + 0.5) / (all_toxic + 1)) - math.log((other + 0.5) / (all_other + 1))
+    unlikely = share * math.log(share / expected) + ((1 - share) * math.log((1 - share) / (1 - expected)) if share < 1 else 0)
+    if texts * unlikely < least:
+        return 0.0
+    weight = math.log((toxic + 0.5) / (all_toxic + 1)) - math.log((other + 0.5) / (all_other + 1))
+    return weight if weight >= LEAST_WEIGHT else 0.0
 
 
 def _line(density: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> tuple[float, float]:
@@ -139,32 +146,40 @@ def _line(density: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> tuple[fl
     return max(float(line[0]), 0.0), float(line[1])
 
 
+def some_labels(labels: DataFrame, key: str, label: str) -> DataFrame:
+    """``key, label`` of at most LABELLED_TEXTS labelled keys, chosen by a hash: few enough to
+    send to every executor."""
+    known = labels.filter(F.col(label).isNotNull()).select(key, label)
+    return F.broadcast(known.orderBy(F.xxhash64(key), key, label).limit(LABELLED_TEXTS))
+
+
 def learn(labelled: DataFrame, text: str, label: str) -> ToxicLexicon:
-    """The lexicon that labelled texts teach; ``label`` is 1 for toxic ones, 0 for others."""
+    """The lexicon that labelled texts teach; ``label`` is 1 for toxic ones, 0 for others.
+
+    The number of texts should be bounded, as by ``some_labels``: the lexicon grows with it
+    and goes to every executor."""
     @F.arrow_udf("string")
     def folded_words(texts: pa.Array) -> pa.Array:
         return pa.array((" ".join(fold(x.as_py() or "")) for x in texts), pa.string(), size=len(texts))
 
-    texts = labelled.filter(F.col(label).isNotNull()).select(
+    folder = new_run_dir(labelled.sparkSession, "toxicity")
+    texts = write_parquet(labelled.filter(F.col(label).isNotNull()).select(
         (F.col(label) == 1).cast("long").alias("toxic"), folded_words(text).alias("text"),
-        F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int").alias("part"))
-    texts = write_parquet(texts, f"{new_run_dir(labelled.sparkSession, 'toxicity')}/labelled")
-    kinds = [(part, toxic) for toxic in (1, 0) for part in range(FOLDS)]
-    counts = [F.count_if((F.col("part") == part) & (F.col("toxic") == toxic)) for part, toxic in kinds]
+        F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int").alias("part")), f"{folder}/labelled")
+    counts = [F.count_if((F.col("part") == part) & (F.col("toxic") == toxic)) for toxic in (1, 0) for part in range(FOLDS)]
     every = np.array(texts.agg(*counts).first()).reshape(2, FOLDS)
     all_toxic, all_other = map(int, every.sum(1))
 
-    has = texts.select("toxic", "part", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).filter("word <> ''")
-    by_word = has.groupBy("word").agg(F.sum("toxic").alias("_toxic"), F.count("*").alias("_all"), F.array(*counts).alias("counts"))
-    share = F.col("_all") / max(all_toxic + all_other, 1)
-    surplus = (F.col("_toxic") - all_toxic * share) / F.sqrt(all_toxic * share)
-    strongest = by_word.filter(F.col("_toxic") >= LEAST_TEXTS).orderBy(surplus.desc(), "word").limit(LEXICON_SIZE)
-    weights = {}
-    for word, counted in strongest.select("word", "counts").collect():
+    words = texts.select("toxic", "part", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).filter("word <> ''")
+    in_toxic = write_parquet(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.array(*counts).alias("counts"))
+                             .filter("toxic > 0"), f"{folder}/words")
+    least, weights = math.log(max(in_toxic.count() / ACCIDENTAL_WORDS, 1)) + 1, {}
+    # One text can't prove a word, however rare toxic texts are.
+    for word, _, counted in in_toxic.filter("toxic > 1").toLocalIterator():
         mine = np.array(counted).reshape(2, FOLDS)
-        weight = _weight(*map(int, mine.sum(1)), all_toxic, all_other)
+        weight = _weight(*map(int, mine.sum(1)), all_toxic, all_other, least)
         if weight > 0:
-            weights[word] = (weight, *(_weight(*map(int, mine.sum(1) - mine[:, k]), *map(int, every.sum(1) - every[:, k]))
+            weights[word] = (weight, *(_weight(*map(int, mine.sum(1) - mine[:, k]), *map(int, every.sum(1) - every[:, k]), least)
                                        for k in range(FOLDS)))
 
     @F.arrow_udf("array<string>")
@@ -177,7 +192,7 @@ def learn(labelled: DataFrame, text: str, label: str) -> ToxicLexicon:
     around = texts.select("toxic", F.explode(phrases("text")).alias("phrase")).groupBy("phrase").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
     harmless = around.filter((F.col("other") >= HARMLESS_TEXTS) & (F.col("toxic") * all_other < F.col("other") * all_toxic))
-    spared = {row.phrase for row in harmless.orderBy(F.desc("other"), "phrase").limit(LEXICON_SIZE).collect()}
+    spared = {row.phrase for row in harmless.collect()}
     lexicon = ToxicLexicon(weights, spared)
 
     @F.arrow_udf("double")
