@@ -13,7 +13,11 @@ Null texts count as empty; empty texts have no tokens and decode to an empty tex
 from __future__ import annotations
 
 import json
+import re
+import threading
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import ahocorasick
 import pyarrow as pa
@@ -21,11 +25,18 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# How byte-level vocabularies split a text before merging.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Entries a worker remembers before it starts afresh: they save time, not results.
-REMEMBERED_WORDS = 650_000
-REMEMBERED_PAIRS = 1_000_000
+# How byte-level vocabularies split a text before merging, and the same for ASCII texts, where
+# the standard library is faster.
+WORDS = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+ASCII_WORDS = r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+# What a worker remembers saves time and changes no result.  Words are limited by their
+# estimated size, the entry's own included; longer words are never kept.
+REMEMBERED_BYTES = 90_000_000
+ENTRY_BYTES = 200
+LONGEST_REMEMBERED = 50
+REMEMBERED_PAIRS = 300_000
+# Workers also serve other queries, so a coder that rests for so long gives up its memory.
+REST_SECONDS = 3.0
 NEVER = 1 << 62
 
 
@@ -70,10 +81,13 @@ class BytePairCoder:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = (regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
                                  if longest_first else None)
-        self._split = regex.compile(WORDS).findall
+        self._split, self._split_ascii = regex.compile(WORDS).findall, re.compile(ASCII_WORDS).findall
         self._width = 1 + max(self.token_bytes)
         self._pairs: dict[int, bool] = {}  # by left token * width + right token
+        # Words seen of late and before; those not seen again are forgotten with the older half.
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._held = 0
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The parts that stand at one edge of a token while it is being merged, each
@@ -125,21 +139,28 @@ class BytePairCoder:
         ids.reverse()
         return array("I", ids).tobytes()
 
+    def _new_word(self, word: str) -> bytes:
+        """Ids of a word that wasn't seen of late, to be remembered if it is short."""
+        ids = self._words.get(word) or self._older.get(word)
+        if ids is None:
+            ids = self._encode_word(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self._words[word] = ids
+            self._held += ENTRY_BYTES + len(word) + len(ids)
+            if self._held > REMEMBERED_BYTES / 2:
+                self._older, self._words, self._held = self._words, {}, 0
+        return ids
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
         parts = self._special_pattern.split(text) if self._special_pattern else [text]
-        words, out = self._words, []
+        split, out = self._split_ascii if text.isascii() else self._split, []
+        known, new = self._words.get, self._new_word
         for k, part in enumerate(parts):
             if k % 2:
                 out.append(self._special[part])
                 continue
-            for word in self._split(part):
-                ids = words.get(word)
-                if ids is None:
-                    ids = words[word] = self._encode_word(word)
-                out.append(ids)
-        if len(words) > REMEMBERED_WORDS:
-            words.clear()
+            out += [known(word) or new(word) for word in split(part)]
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -148,13 +169,24 @@ class BytePairCoder:
 
 
 _coders: dict[str, BytePairCoder] = {}
+_rest: list[threading.Timer] = []
 
 
-def _coder(definition: str) -> BytePairCoder:
-    """One coder per worker and vocabulary: building it takes a moment."""
+@contextmanager
+def _coder(definition: str) -> Iterator[BytePairCoder]:
+    """The worker's coder for a vocabulary.  Building it takes a moment, so it stays for the next
+    batch or task, but not for longer than it rests."""
+    while _rest:
+        _rest.pop().cancel()
     if definition not in _coders:
         _coders[definition] = BytePairCoder(definition)
-    return _coders[definition]
+    try:
+        yield _coders[definition]
+    finally:
+        timer = threading.Timer(REST_SECONDS, _coders.clear)
+        timer.daemon = True
+        _rest.append(timer)
+        timer.start()
 
 
 class Tokenizer:
@@ -170,13 +202,13 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
-            coder = _coder(shipped.value)
-            return pa.array((coder.encode(x.as_py() or "") for x in texts), pa.binary(), size=len(texts))
+            with _coder(shipped.value) as coder:
+                return pa.array((coder.encode(x.as_py() or "") for x in texts), pa.binary(), size=len(texts))
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            coder = _coder(shipped.value)
-            return pa.array((coder.decode(x.as_py() or b"") for x in ids), pa.string(), size=len(ids))
+            with _coder(shipped.value) as coder:
+                return pa.array((coder.decode(x.as_py() or b"") for x in ids), pa.string(), size=len(ids))
 
         self._encode, self._decode = encode, decode
 
