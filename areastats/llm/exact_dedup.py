@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.llm import hashlists
-from areastats.llm.selection import chosen_rows
+from areastats.llm.selection import chosen_rows, sift
 from areastats.session import new_run_dir
 from areastats.sources.files import write_parquet
 
@@ -117,8 +117,8 @@ def find_copies(documents: DataFrame, key: str, text: str) -> DataFrame:
         blocks.select("block", "owner", "times", "keys", "digests", "rows").join(answers, ["block", "owner"])
         .mapInArrow(_spread, f"key {kind}, digest binary, row long, suspect boolean"), f"{run}/marked")
     suspects = marked.filter("suspect").select("key", "digest", "row")
-    texts = (documents.select(F.col(key).alias("key"), content.alias("text"))
-             .join(suspects.select(F.col("key").alias("suspect")).distinct(), F.expr("key <=> suspect"), "left_semi"))
+    possible, _ = sift(documents.select(F.col(key).alias("key"), content.alias("text")), "key", suspects, "key")
+    texts = possible.join(suspects.select(F.col("key").alias("suspect")).distinct(), F.expr("key <=> suspect"), "left_semi")
     # Grouping by the text itself compares all bytes; tasks send each text on once.
     groups = (texts.groupBy("text").agg(F.max("key").alias("keep"), F.count("*").alias("group_size"))
               .select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep", "group_size"))
