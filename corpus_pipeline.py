@@ -30,10 +30,10 @@ def without_near_copies(spark: SparkSession, documents: DataFrame, base_dir: str
 
 
 def mixed(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; repeated rows are taken alike."""
     row = F.struct("doc_id", F.xxhash64("text"))
-    taken = jobs.mixed_documents(documents.withColumn("doc_id", row)).filter("taken > 0").select(
-        F.col("doc_id").alias("_row"), F.expr("taken div size").alias("_times"))
+    taken = jobs.mixed_documents(documents.withColumn("doc_id", row)).filter("taken > 0").groupBy(
+        F.col("doc_id").alias("_row")).agg(F.max(F.expr("taken div size")).alias("_times"))
     joined = documents.withColumn("_row", row).join(taken, "_row")
     return joined.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).select(*documents.columns)
 
