@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Marks for keys: 16 MB at most, whatever the number of keys.
-SIEVE_BITS = 27
+# Places for marks of keys: 2 MB, whatever the number of keys.  With very many keys most rows
+# are possible ones, which costs time but loses nothing.
+SIEVE_BITS = 24
 
 
 def sift(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> tuple[DataFrame, DataFrame]:
