@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.llm.memory import give_back
+
 # How byte-level vocabularies split a text before merging, and the same for ASCII texts, where
 # the standard library is faster.
 WORDS = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -172,6 +174,11 @@ _coders: dict[str, BytePairCoder] = {}
 _rest: list[threading.Timer] = []
 
 
+def _forget() -> None:
+    _coders.clear()
+    give_back()
+
+
 @contextmanager
 def _coder(definition: str) -> Iterator[BytePairCoder]:
     """The worker's coder for a vocabulary.  Building it takes a moment, so it stays for the next
@@ -183,7 +190,7 @@ def _coder(definition: str) -> Iterator[BytePairCoder]:
     try:
         yield _coders[definition]
     finally:
-        timer = threading.Timer(REST_SECONDS, _coders.clear)
+        timer = threading.Timer(REST_SECONDS, _forget)
         timer.daemon = True
         _rest.append(timer)
         timer.start()

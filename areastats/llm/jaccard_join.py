@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from areastats.llm import token_blocks
 from areastats.llm.components import connected
+from areastats.llm.memory import gives_back
 from areastats.llm.prefix_tree import linked_groups
 from areastats.llm.selection import chosen_rows
 from areastats.llm.token_blocks import Block, Question
@@ -61,6 +62,7 @@ def _candidates(words: int, percent: int, bits: int):
     """For a block with its answers: every document with the size of its set and, where it
     may have a partner, the n-grams other documents have too, from rare to frequent."""
 
+    @gives_back
     def candidates(group: pa.Table) -> pa.Table:
         own = group.filter(pc.equal(group["level"], 0))
         block = Block.unpack(own["words"][0].as_py())
@@ -107,6 +109,7 @@ def _families(candidates: DataFrame, run: str) -> DataFrame:
 def _search(percent: int):
     """Groups of partners in each family of a task."""
 
+    @gives_back
     def search(members: pa.Table) -> pa.Table:
         members = members.sort_by([("family", "ascending"), ("row", "ascending")])
         rows, family = members["row"].to_numpy(), members["family"].to_numpy()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areastats.llm import token_blocks
+from areastats.llm.memory import gives_back
 from areastats.llm.token_blocks import Block, Question
 from areastats.session import new_run_dir
 from areastats.sources.files import write_parquet
@@ -141,6 +142,7 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
         for level, hashes in enumerate(levels, 1):
             yield Question.of(level, bits[level], hashes, [of == KEPT, of == TUNING])
 
+    @gives_back
     def join(group: pa.Table) -> pa.Table:
         counts = [token_blocks.pack_counts(np.concatenate(token_blocks.gathered(group, level, FOLDS)))
                   for level in range(1, order + 1)]
@@ -161,6 +163,7 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
     known, tokens = known or 0, tokens or 0
     answered = answered.select("words", "key", "fold", "counts")
 
+    @gives_back
     def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             document, first, counts = _counted(row, order, bits)
@@ -181,6 +184,7 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
                             np.array([x[1] for x in seen]))
     weights = np.array([learned.get(bucket, learned[-1]) for bucket in range(65)])
 
+    @gives_back
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             document, first, counts = _counted(row, order, bits)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm import hashlists
+from areastats.llm.memory import gives_back
 from areastats.sources.files import write_parquet
 
 # Text of one block, and text whose sequences one owner should add up.
@@ -138,7 +139,8 @@ def enough_bits(text_bytes: int, spare: int) -> int:
     return min(64, max(text_bytes // 4, 1 << LEAST_OWNER_BITS).bit_length() + spare)
 
 
-def cut_blocks(documents: DataFrame, columns: dict[str, str], text: str, folder: str) -> DataFrame:
+def cut_blocks(documents: DataFrame, columns: dict[str, str], text: str, folder: str,
+               block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut ``documents`` into blocks and store them in ``folder``: one row for each block with
     its name, its packed ``words``, the bytes of its texts and the listed columns (name to
     type) as arrays."""
@@ -150,6 +152,7 @@ def cut_blocks(documents: DataFrame, columns: dict[str, str], text: str, folder:
             pa.array([Block.read(table[text].combine_chunks()).pack()], pa.binary()),
             *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in arrays]], ["block", "bytes", "words", *columns])
 
+    @gives_back
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, number = [], 0, 0
         for batch in batches:
@@ -157,11 +160,11 @@ def cut_blocks(documents: DataFrame, columns: dict[str, str], text: str, folder:
             start = 0
             while start < batch.num_rows:
                 done = ends[start - 1] if start else 0
-                stop = min(int(np.searchsorted(ends, done + BLOCK_BYTES - size, "right")) + 1, batch.num_rows)
+                stop = min(int(np.searchsorted(ends, done + block_bytes - size, "right")) + 1, batch.num_rows)
                 held.append(batch.slice(start, stop - start))
                 size += int(ends[stop - 1] - done)
                 start = stop
-                if size >= BLOCK_BYTES:
+                if size >= block_bytes:
                     yield row(held, size, number)
                     held, size, number = [], 0, number + 1
         if held:
@@ -188,6 +191,7 @@ def ask(blocks: DataFrame, columns: list[str], questions: Callable[[Block, dict[
     listed columns."""
     owner_bits = _owner_bits(text_bytes)
 
+    @gives_back
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
@@ -214,6 +218,7 @@ def total(asked: DataFrame, folds: int, bits: dict[int, int], text_bytes: int) -
     level that some fold has, and to how often."""
     owner_bits = _owner_bits(text_bytes)
 
+    @gives_back
     def answer(sent: pa.Table) -> pa.Table:
         start = sent["owner"][0].as_py() << (bits[sent["level"][0].as_py()] - owner_bits)
         lists = [hashlists.unpack(x.as_py(), start) for x in sent["hashes"]]
