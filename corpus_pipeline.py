@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm import bpe, exact_dedup, jaccard_join, jobs, quality
+from areastats.llm.token_blocks import small_batches
 from areastats.session import new_run_dir
 from areastats.sources.files import write_parquet
 
@@ -58,5 +59,6 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "corpus_pipeline")
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        documents = write_parquet(stage(spark, documents, base_dir), f"{folder}/{number}")
+        with small_batches(spark):  # whole texts go to Python and back
+            documents = write_parquet(stage(spark, documents, base_dir), f"{folder}/{number}")
     return documents
