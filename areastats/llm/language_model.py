@@ -35,6 +35,8 @@ STEPS_PER_OCTAVE = 4
 UNSEEN = -1
 ROUNDS = 60
 KEPT, TUNING, HELD_OUT = 0, 1, 2
+# Every block asks once for an n-gram that it has, so larger blocks send fewer of them.
+BLOCK_BYTES = 12_000_000
 FOLDS = 2
 
 
@@ -132,7 +134,7 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
     fold = F.when(F.coalesce(held_out, F.lit(False)), HELD_OUT).when(F.coalesce(tuning, F.lit(False)), TUNING).otherwise(KEPT)
     rows = documents.select(F.col(key).alias("key"), fold.alias("fold"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    blocks = token_blocks.cut_blocks(rows, {"key": kind, "fold": "int"}, "text", f"{run}/blocks")
+    blocks = token_blocks.cut_blocks(rows, {"key": kind, "fold": "int"}, "text", f"{run}/blocks", BLOCK_BYTES)
     size = token_blocks.text_size(blocks)
     bits = {1: token_blocks.WORD_BITS} | {level: token_blocks.enough_bits(size, SPARE_BITS) for level in range(2, order + 1)}
 
