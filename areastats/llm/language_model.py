@@ -12,7 +12,7 @@ counts of their n-grams (see ``token_blocks``), then score their own texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +82,22 @@ def _step(probability: np.ndarray) -> np.ndarray:
     return np.where(probability > 0, steps, UNSEEN).astype(np.int64)
 
 
+def _pack_kinds(bucket: np.ndarray, steps: Iterable[np.ndarray]) -> np.ndarray:
+    """One number for a bucket and the steps of all orders, a byte for each.  Steps stay
+    below 255, since counts have less than 64 bits."""
+    packed = bucket
+    for step in steps:
+        packed = packed << 8 | step - UNSEEN
+    return packed
+
+
+def _unpack_kinds(packed: np.ndarray, order: int) -> np.ndarray:
+    """A row for each number with the bucket and the step of each order."""
+    kinds = packed[:, None] >> np.arange(8 * order, -1, -8) & 255
+    kinds[:, 1:] += UNSEEN
+    return kinds
+
+
 def learn_weights(buckets: np.ndarray, probabilities: np.ndarray, times: np.ndarray) -> dict[int, np.ndarray]:
     """Weights of the mixed estimates for each bucket by expectation-maximisation.
 
@@ -101,16 +117,18 @@ def learn_weights(buckets: np.ndarray, probabilities: np.ndarray, times: np.ndar
     return found
 
 
-def _counted(row: dict, order: int, bits: dict[int, int]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """For every token of a block: its document, whether a text begins there, and the
-    counts of its n-grams by order: in all training documents and, for tokens of tuning
-    documents, in those."""
+def _counted(row: dict, order: int, bits: dict[int, int], tuning: bool) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For every token of a block: its document, whether a text begins there, and how often
+    the training documents have its n-grams, by order.  With ``tuning``, only for tokens of
+    tuning documents, and without the counts of those."""
     document, levels, first = _ngrams(Block.unpack(row["words"]), order)
+    chosen = np.array(row["fold"])[document] == TUNING if tuning else slice(None)
     counts = []
-    for level, (hashes, packed) in enumerate(zip(levels, row["counts"]), 1):
-        at = np.unique(token_blocks.cut(hashes, bits[level]), return_inverse=True)[1]
-        counts.append(token_blocks.unpack_counts(packed).reshape(FOLDS, -1)[:, at])
-    return document, first, counts
+    for level, packed in enumerate(row["counts"], 1):
+        at = np.unique(token_blocks.cut(levels.pop(0), bits[level]), return_inverse=True)[1][chosen]
+        every, own = token_blocks.unpack_counts(packed).reshape(FOLDS, -1)
+        counts.append((every - own if tuning else every)[at])
+    return document[chosen], first[chosen], counts
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -168,32 +186,31 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
     @gives_back
     def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            document, first, counts = _counted(row, order, bits)
-            tuned = np.array(row["fold"])[document] == TUNING
-            if not tuned.any():
+            _, first, kept = _counted(row, order, bits, tuning=True)
+            if not len(first):
                 continue
-            kept = [(every - own)[tuned] for every, own in counts]
             # The last token of a document is its end, which occurs once in each.
-            probabilities, seen = _estimates(kept, first[tuned], kept[0][-1], tokens)
-            kinds, times = np.unique(np.column_stack([_bucket(seen), *map(_step, probabilities)]), axis=0, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(list(kinds), pa.list_(pa.int64())), pa.array(times)], ["kind", "times"])
+            probabilities, seen = _estimates(kept, first, kept[0][-1], tokens)
+            kinds, times = np.unique(_pack_kinds(_bucket(seen), map(_step, probabilities)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(times)], ["kind", "times"])
 
     # Buckets and rounded probabilities bound the number of kinds, whatever the corpus.
-    seen = answered.mapInArrow(events, "kind array<long>, times long").groupBy("kind").agg(F.sum("times")).collect()
-    kinds = np.array([x[0] for x in seen], np.int64).reshape(-1, order + 1)
+    seen = answered.mapInArrow(events, "kind long, times long").groupBy("kind").agg(F.sum("times").alias("times")).toArrow()
+    kinds = _unpack_kinds(seen["kind"].to_numpy(), order)
     chances = np.where(kinds[:, 1:] == UNSEEN, 0, 2.0 ** (-(kinds[:, 1:] + 0.5) / STEPS_PER_OCTAVE))
     learned = learn_weights(kinds[:, 0], np.column_stack([np.full(len(kinds), 1 / (known + 1)), chances]),
-                            np.array([x[1] for x in seen]))
+                            seen["times"].to_numpy())
     weights = np.array([learned.get(bucket, learned[-1]) for bucket in range(65)])
 
     @gives_back
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            document, first, counts = _counted(row, order, bits)
-            every = [x[0] for x in counts]
+            document, first, every = _counted(row, order, bits, tuning=False)
             probabilities, seen = _estimates(every, first, every[0][-1], tokens)
-            mixed = weights[_bucket(seen)]
-            chance = mixed[:, 0] / (known + 1) + sum(mixed[:, k] * p for k, p in enumerate(probabilities, 1))
+            bucket = _bucket(seen)
+            chance = weights[bucket, 0] / (known + 1)
+            for k, p in enumerate(probabilities, 1):
+                chance += weights[bucket, k] * p
             base = np.log10((every[0] + 1) / (tokens + known + 1))
             texts = len(row["key"])
             yield pa.RecordBatch.from_arrays([
