@@ -195,7 +195,8 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
             yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(times)], ["kind", "times"])
 
     # Buckets and rounded probabilities bound the number of kinds, whatever the corpus.
-    seen = answered.mapInArrow(events, "kind long, times long").groupBy("kind").agg(F.sum("times").alias("times")).toArrow()
+    with token_blocks.small_batches(answered.sparkSession):
+        seen = answered.mapInArrow(events, "kind long, times long").groupBy("kind").agg(F.sum("times").alias("times")).toArrow()
     kinds = _unpack_kinds(seen["kind"].to_numpy(), order)
     chances = np.where(kinds[:, 1:] == UNSEEN, 0, 2.0 ** (-(kinds[:, 1:] + 0.5) / STEPS_PER_OCTAVE))
     learned = learn_weights(kinds[:, 0], np.column_stack([np.full(len(kinds), 1 / (known + 1)), chances]),
@@ -207,17 +208,20 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
         for row in _rows(batches):
             document, first, every = _counted(row, order, bits, tuning=False)
             probabilities, seen = _estimates(every, first, every[0][-1], tokens)
+            base, counted = np.log10((every[0] + 1) / (tokens + known + 1)), every[0] > 0
+            del every  # the arrays of a block are large
             bucket = _bucket(seen)
             chance = weights[bucket, 0] / (known + 1)
             for k, p in enumerate(probabilities, 1):
                 chance += weights[bucket, k] * p
-            base = np.log10((every[0] + 1) / (tokens + known + 1))
             texts = len(row["key"])
             yield pa.RecordBatch.from_arrays([
                 row["key"], pa.array(np.array(row["fold"]) == HELD_OUT), pa.array(np.bincount(document, minlength=texts)),
-                pa.array(np.bincount(document[every[0] > 0], minlength=texts)), pa.array(np.full(texts, tokens)),
+                pa.array(np.bincount(document[counted], minlength=texts)), pa.array(np.full(texts, tokens)),
                 pa.array(np.bincount(document, base, texts)), pa.array(np.bincount(document, np.log10(chance), texts))],
                 ["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return answered.mapInArrow(score, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                                      "base_score double, score double").withColumnRenamed("key", key)
+    scores = answered.mapInArrow(score, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                        "base_score double, score double").withColumnRenamed("key", key)
+    with token_blocks.small_batches(answered.sparkSession):  # one block at a time
+        return write_parquet(scores, f"{run}/scores")
