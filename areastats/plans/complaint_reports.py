@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.operators import districts, intervals, rates
+from areastats.operators.percentiles import exact_percentiles
 from areastats.plans import district_reports, side_reports
 from areastats.plans.city import FIRST_REPORT_YEAR, LAST_DATA_YEAR
 from areastats.sources.tables import Tables
@@ -103,6 +104,18 @@ def unit_complaint_load(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("officer_id").alias("officers"))
 
 
+def complaint_update_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from an incident to the last change of its complaint record, per year of the
+    incident: median, 90th and 99th percentile.  They tell how far back a load must look
+    for changed complaints."""
+    delay = F.timestamp_diff("MICROSECOND", F.col("incident_date"), F.col("updated_at")) / 86_400e6
+    delays = Tables(spark, base_dir).allegation.filter("incident_date IS NOT NULL").select(
+        F.year("incident_date").alias("years"), delay.alias("days"))
+    found = exact_percentiles(delays, ["years"], "days", [0.5, 0.9, 0.99])
+    return found.select("years", F.col("count").alias("complaints"), *[
+        F.col("percentiles")[k].alias(name) for k, name in enumerate(("median_days", "p90_days", "p99_days"))])
+
+
 def investigation_duration_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of investigations still open after so many days, per side, with unfinished ones
     counted for as long as they were watched (a Kaplan-Meier curve).
@@ -199,6 +212,15 @@ SELECT CAST(extract(year FROM day) AS INT) AS years, unit_id, count(*) AS accusa
        count(DISTINCT crid) AS complaints, count(DISTINCT officer_id) AS officers
 FROM placed GROUP BY 1, 2"""
 
+COMPLAINT_UPDATE_DELAYS_SQL = """
+WITH delays AS (
+  SELECT CAST(extract(year FROM incident_date) AS INT) AS years,
+         date_diff('microsecond', incident_date, updated_at) / 86400e6::DOUBLE AS days
+  FROM allegation WHERE incident_date IS NOT NULL AND updated_at IS NOT NULL)
+SELECT years, count(*) AS complaints, quantile_cont(days, 0.5) AS median_days,
+       quantile_cont(days, 0.9) AS p90_days, quantile_cont(days, 0.99) AS p99_days
+FROM delays GROUP BY years"""
+
 INVESTIGATION_DURATION_CURVE_SQL = "WITH" + side_reports._SIDE_TAGS + """,
 watched AS (
   SELECT t.city_side AS side, CAST(o.end_date AS DATE) <= DATE '2018-12-31' AND o.end_date IS NOT NULL AS over,

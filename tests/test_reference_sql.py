@@ -43,6 +43,7 @@ CASES = [
     (c.side_outcome_report, c.SIDE_OUTCOME_REPORT_SQL),
     (c.side_weapon_report, c.SIDE_WEAPON_REPORT_SQL),
     (c.unit_complaint_load, c.UNIT_COMPLAINT_LOAD_SQL),
+    (c.complaint_update_delays, c.COMPLAINT_UPDATE_DELAYS_SQL),
     (c.investigation_duration_curve, c.INVESTIGATION_DURATION_CURVE_SQL),
     (c.officer_peer_exposure, c.OFFICER_PEER_EXPOSURE_SQL),
     (s.side_tables_rebuild, s.SIDE_TABLES_REBUILD_SQL),
