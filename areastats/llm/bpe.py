@@ -32,11 +32,14 @@ from areastats.llm.memory import give_back
 WORDS = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ASCII_WORDS = r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 # What a worker remembers saves time and changes no result.  Words are limited by their
-# estimated size, the entry's own included; longer words are never kept.
-REMEMBERED_BYTES = 90_000_000
+# estimated size, the entry's own included; longer words are never kept, nor are those that
+# come up for the first time.  Both tables of marks have a power of two of places.
+REMEMBERED_BYTES = 45_000_000
 ENTRY_BYTES = 200
 LONGEST_REMEMBERED = 50
-REMEMBERED_PAIRS = 300_000
+WORD_MARKS = 1 << 21
+PAIR_MARKS = 1 << 19
+PAIR_PLACE = PAIR_MARKS - 1
 # Workers also serve other queries, so a coder that rests for so long gives up its memory.
 REST_SECONDS = 3.0
 NEVER = 1 << 62
@@ -85,7 +88,10 @@ class BytePairCoder:
                                  if longest_first else None)
         self._split, self._split_ascii = regex.compile(WORDS).findall, re.compile(ASCII_WORDS).findall
         self._width = 1 + max(self.token_bytes)
-        self._pairs: dict[int, bool] = {}  # by left token * width + right token
+        # Whether tokens stay apart, after left token * width + right token; a new pair takes the
+        # place of an older one.
+        self._pairs = array("q", [-1]) * PAIR_MARKS
+        self._met = bytearray(WORD_MARKS)  # by hash
         # Words seen of late and before; those not seen again are forgotten with the older half.
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -124,16 +130,14 @@ class BytePairCoder:
                 continue
             if length <= end:
                 pair = last[end - length] + token
-                fits = pairs.get(pair)
-                if fits is None:
-                    fits = pairs[pair] = self._stay_apart(*divmod(pair, width))
-                if not fits:
+                known = pairs[pair & PAIR_PLACE]
+                if known >> 1 != pair:
+                    known = pairs[pair & PAIR_PLACE] = pair << 1 | self._stay_apart(*divmod(pair, width))
+                if not known & 1:
                     continue
             last[end] = token * width
             lengths[end] = length
             settled = end
-        if len(pairs) > REMEMBERED_PAIRS:
-            pairs.clear()
         ids, at = [], len(text) - 1
         while at >= 0:
             ids.append(last[at] // width)
@@ -147,10 +151,15 @@ class BytePairCoder:
         if ids is None:
             ids = self._encode_word(word)
         if len(word) <= LONGEST_REMEMBERED:
+            mark = hash(word) & WORD_MARKS - 1
+            if not self._met[mark]:
+                self._met[mark] = 1
+                return ids
             self._words[word] = ids
             self._held += ENTRY_BYTES + len(word) + len(ids)
             if self._held > REMEMBERED_BYTES / 2:
                 self._older, self._words, self._held = self._words, {}, 0
+                self._met = bytearray(WORD_MARKS)
         return ids
 
     def encode(self, text: str) -> bytes:
