@@ -38,22 +38,24 @@ KEPT, TUNING, HELD_OUT = 0, 1, 2
 # Every block asks once for an n-gram that it has, so larger blocks send fewer of them.
 BLOCK_BYTES = 12_000_000
 FOLDS = 2
+# Tokens of a block that are looked up or scored at once.
+PIECE_TOKENS = 200_000
 
 
-def _ngrams(block: Block, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+def _ngrams(block: Block, order: int) -> tuple[np.ndarray, Iterator[np.ndarray], np.ndarray]:
     """For every token (the words of each text, then one end): the number of its document,
-    the hash of the n-gram of each order that ends there, and whether a text begins."""
+    the hash of the n-gram of each order that ends there, and whether a text begins.
+    Hashes are made when their order comes up, since those of a block are large."""
     sizes = block.lengths + order  # order - 1 starts before the words, one end after them
     ends = np.cumsum(sizes)
     hashes = np.full(int(ends[-1]) if len(ends) else 0, START, np.uint64)
-    document = np.repeat(np.arange(len(sizes)), sizes)
+    document = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     place = np.arange(len(hashes)) - (ends - sizes)[document]
     token = place >= order - 1
     hashes[ends - 1] = END
     hashes[token & (place < sizes[document] - 1)] = block.hashes[block.words]
-    levels = [hashes[token]]
-    for length in range(2, order + 1):
-        levels.append(token_blocks.sequence_hashes(hashes, length)[np.flatnonzero(token) - length + 1])
+    levels = (token_blocks.sequence_hashes(hashes, length)[token[length - 1:]] if length > 1 else hashes[token]
+              for length in range(1, order + 1))
     return document[token], levels, place[token] == order - 1
 
 
@@ -125,9 +127,15 @@ def _counted(row: dict, order: int, bits: dict[int, int], tuning: bool) -> tuple
     chosen = np.array(row["fold"])[document] == TUNING if tuning else slice(None)
     counts = []
     for level, packed in enumerate(row["counts"], 1):
-        at = np.unique(token_blocks.cut(levels.pop(0), bits[level]), return_inverse=True)[1][chosen]
+        hashes = token_blocks.cut(next(levels), bits[level])
+        distinct, hashes = np.unique(hashes), hashes[chosen]
         every, own = token_blocks.unpack_counts(packed).reshape(FOLDS, -1)
-        counts.append((every - own if tuning else every)[at])
+        every = every - own if tuning else every
+        found = np.empty(len(hashes), every.dtype)
+        for start in range(0, len(hashes), PIECE_TOKENS):
+            piece = slice(start, start + PIECE_TOKENS)
+            found[piece] = every[np.searchsorted(distinct, hashes[piece])]
+        counts.append(found)
     return document[chosen], first[chosen], counts
 
 
@@ -137,6 +145,31 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch[name][k].as_py() for name in ("words", "counts", "fold")} | {"key": batch["key"][k].values}
 
 
+def _pieces(first: np.ndarray) -> Iterator[slice]:
+    """Cut the tokens of a block into whole texts of about ``PIECE_TOKENS`` tokens together."""
+    starts = np.flatnonzero(first)
+    chosen = np.searchsorted(starts, np.arange(0, len(first), PIECE_TOKENS), "right") - 1
+    bounds = np.append(np.unique(starts[chosen]), len(first))
+    return map(slice, bounds[:-1], bounds[1:])
+
+
+def _score_block(row: dict, order: int, bits: dict[int, int], weights: np.ndarray, known: int, tokens: int) -> list[np.ndarray]:
+    """For every text of a block: its tokens, those seen in training, and both scores."""
+    document, first, every = _counted(row, order, bits, tuning=False)
+    texts, found = every[0][-1], []
+    for piece in _pieces(first):  # the arrays of a whole block are large
+        counts = [x[piece] for x in every]
+        probabilities, seen = _estimates(counts, first[piece], texts, tokens)
+        bucket = _bucket(seen)
+        chance = weights[bucket, 0] / (known + 1)
+        for k, p in enumerate(probabilities, 1):
+            chance += weights[bucket, k] * p
+        text = document[piece] - document[piece.start]
+        found.append([np.bincount(text), np.bincount(text, counts[0] > 0).astype(np.int64),
+                      np.bincount(text, np.log10((counts[0] + 1) / (tokens + known + 1))), np.bincount(text, np.log10(chance))])
+    return [np.concatenate(x) for x in zip(*found)]
+
+
 def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tuning: Column, order: int = 2) -> DataFrame:
     """Score every text with a model learned from the documents that are not held out.
 
@@ -206,19 +239,10 @@ def score_texts(documents: DataFrame, key: str, text: str, held_out: Column, tun
     @gives_back
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            document, first, every = _counted(row, order, bits, tuning=False)
-            probabilities, seen = _estimates(every, first, every[0][-1], tokens)
-            base, counted = np.log10((every[0] + 1) / (tokens + known + 1)), every[0] > 0
-            del every  # the arrays of a block are large
-            bucket = _bucket(seen)
-            chance = weights[bucket, 0] / (known + 1)
-            for k, p in enumerate(probabilities, 1):
-                chance += weights[bucket, k] * p
-            texts = len(row["key"])
+            n_tokens, n_known, base, scored = _score_block(row, order, bits, weights, known, tokens)
             yield pa.RecordBatch.from_arrays([
-                row["key"], pa.array(np.array(row["fold"]) == HELD_OUT), pa.array(np.bincount(document, minlength=texts)),
-                pa.array(np.bincount(document[counted], minlength=texts)), pa.array(np.full(texts, tokens)),
-                pa.array(np.bincount(document, base, texts)), pa.array(np.bincount(document, np.log10(chance), texts))],
+                row["key"], pa.array(np.array(row["fold"]) == HELD_OUT), pa.array(n_tokens), pa.array(n_known),
+                pa.array(np.full(len(n_tokens), tokens)), pa.array(base), pa.array(scored)],
                 ["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     scores = answered.mapInArrow(score, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "

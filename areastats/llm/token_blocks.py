@@ -40,9 +40,12 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit values (one to one)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -51,7 +54,9 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     size = max(len(hashes) - length + 1, 0)
     found = np.zeros(size, np.uint64)
     for k in range(length):
-        found = scramble(found * MIX + hashes[k:k + size])
+        found *= MIX
+        found += hashes[k:k + size]
+        found = scramble(found)
     return found
 
 

@@ -1,10 +1,13 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from areastats.llm import jobs, language_model
+from areastats.llm import jobs, language_model, token_blocks
+from areastats.llm.token_blocks import Block, Question
 from tests.llm import brute
 
 
@@ -92,3 +95,34 @@ def test_no_training_documents_null_keys_and_an_empty_table(spark):
     found = language_model.score_texts(documents, "id", "text", F.lit(True), F.lit(False)).collect()
     assert [(r.n_known, r.train_tokens, r.base_score) for r in found] == [(0, 0, 0.0)] * 2
     assert language_model.score_texts(documents.limit(0), "id", "text", F.lit(True), F.lit(False)).collect() == []
+
+
+def test_scores_do_not_depend_on_the_size_of_pieces(monkeypatch):
+    block = Block.read(pa.array(["a b a b c", None, "b a", "", "c c c a b a"]))
+    bits, counts = {1: 48, 2: 30}, []
+    for level, hashes in enumerate(language_model._ngrams(block, 2)[1], 1):
+        asked = Question.of(level, bits[level], hashes, [hashes >= 0])
+        counts.append(token_blocks.pack_counts(np.concatenate([asked.counts[0], 0 * asked.counts[0]])))
+    row = {"words": block.pack(), "counts": counts, "fold": [0] * 5}
+
+    def found():
+        return language_model._score_block(row, 2, bits, np.full((65, 3), 1 / 3), 4, 18)
+
+    whole = found()
+    assert whole[0].tolist() == [6, 1, 3, 1, 7]
+    monkeypatch.setattr(language_model, "PIECE_TOKENS", 2)
+    assert [x.tolist() for x in found()] == [x.tolist() for x in whole]
+
+
+def test_scoring_a_block_holds_few_arrays_at_once():
+    chance = np.random.default_rng(3)
+    block = Block(np.full(1000, 599), chance.integers(0, 5000, 599_000, np.int32), np.arange(5000, dtype=np.uint64))
+    bits, counts = {1: 48, 2: 40, 3: 40}, []
+    for level, hashes in enumerate(language_model._ngrams(block, 3)[1], 1):
+        counts.append(token_blocks.pack_counts(np.ones(2 * len(np.unique(token_blocks.cut(hashes, bits[level]))), np.int64)))
+    row = {"words": block.pack(), "counts": counts, "fold": [0] * 1000}
+    tracemalloc.start()
+    language_model._score_block(row, 3, bits, np.full((65, 4), 1 / 4), 5000, 600_000)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 11 * 8 * 600_000  # arrays of one number for each token
