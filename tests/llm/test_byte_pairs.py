@@ -49,3 +49,13 @@ def test_columns_round_trip(spark, texts):
 def test_empty_table(spark):
     coder = bpe.Tokenizer(spark, PATH)
     assert spark.createDataFrame([], "text string").select(coder.encode(F.col("text"))).collect() == []
+
+
+def test_only_words_that_come_again_are_remembered():
+    with open(PATH, encoding="utf-8") as file:
+        coder = bpe.BytePairCoder(file.read())
+    once = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300))
+    ids = coder.encode(once)
+    assert len(coder._words) < 5  # a few share a mark
+    assert coder.encode(once) == ids and len(coder._words) == 300
+    assert coder.encode(once) == ids
