@@ -119,6 +119,17 @@ def learn_weights(buckets: np.ndarray, probabilities: np.ndarray, times: np.ndar
     return found
 
 
+def _places(hashes: np.ndarray, chosen: np.ndarray | slice) -> np.ndarray:
+    """Places of the chosen hashes in the sorted list of all distinct ones."""
+    distinct, hashes = token_blocks.distinct_values(hashes), hashes[chosen]
+    found = np.empty(len(hashes), np.int64)
+    for start in range(0, len(hashes), PIECE_TOKENS):
+        piece = hashes[start:start + PIECE_TOKENS]
+        ascending = np.argsort(piece)  # searches for neighbours read the same part of the list
+        found[start + ascending] = np.searchsorted(distinct, piece[ascending])
+    return found
+
+
 def _counted(row: dict, order: int, bits: dict[int, int], tuning: bool) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """For every token of a block: its document, whether a text begins there, and how often
     the training documents have its n-grams, by order.  With ``tuning``, only for tokens of
@@ -127,15 +138,9 @@ def _counted(row: dict, order: int, bits: dict[int, int], tuning: bool) -> tuple
     chosen = np.array(row["fold"])[document] == TUNING if tuning else slice(None)
     counts = []
     for level, packed in enumerate(row["counts"], 1):
-        hashes = token_blocks.cut(next(levels), bits[level])
-        distinct, hashes = np.unique(hashes), hashes[chosen]
+        places = _places(token_blocks.cut(next(levels), bits[level]), chosen)
         every, own = token_blocks.unpack_counts(packed).reshape(FOLDS, -1)
-        every = every - own if tuning else every
-        found = np.empty(len(hashes), every.dtype)
-        for start in range(0, len(hashes), PIECE_TOKENS):
-            piece = slice(start, start + PIECE_TOKENS)
-            found[piece] = every[np.searchsorted(distinct, hashes[piece])]
-        counts.append(found)
+        counts.append(every[places] - own[places] if tuning else every[places])
     return document[chosen], first[chosen], counts
 
 

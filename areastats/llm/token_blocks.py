@@ -60,6 +60,13 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
+def distinct_values(values: np.ndarray) -> np.ndarray:
+    """Sorted values, each once.  Sorting takes a fraction of the time that ``numpy.unique``
+    needs for millions of hashes, most of them different."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 @dataclass
 class Block:
     """Consecutive documents: number of words of each, the words as indexes into
@@ -130,8 +137,13 @@ class Question:
     def of(level: int, bits: int, hashes: np.ndarray, folds: list[np.ndarray]) -> Question:
         """The question for a block with ``hashes`` at its places; ``folds`` mark those
         that count."""
-        distinct, at = np.unique(cut(hashes, bits), return_inverse=True)
-        return Question(level, bits, distinct, [np.bincount(at[x], minlength=len(distinct)) for x in folds])
+        hashes = cut(hashes, bits)
+        distinct, counts = distinct_values(hashes), []
+        for fold in folds:
+            found, times = np.unique(hashes[fold], return_counts=True)
+            counts.append(np.zeros(len(distinct), np.int64))
+            counts[-1][np.searchsorted(distinct, found)] = times
+        return Question(level, bits, distinct, counts)
 
 
 def cut(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -228,7 +240,8 @@ def total(asked: DataFrame, folds: int, bits: dict[int, int], text_bytes: int) -
         start = sent["owner"][0].as_py() << (bits[sent["level"][0].as_py()] - owner_bits)
         lists = [hashlists.unpack(x.as_py(), start) for x in sent["hashes"]]
         ends = np.cumsum([len(x) for x in lists])[:-1]
-        values, at = np.unique(np.concatenate(lists), return_inverse=True)
+        values = distinct_values(np.concatenate(lists))
+        at = np.concatenate([np.searchsorted(values, x) for x in lists])
         own = [unpack_counts(x.as_py()).reshape(folds, -1) for x in sent["counts"]]
         sums = [np.bincount(at, weights=np.concatenate([x[k] for x in own]), minlength=len(values)).astype(np.int64)
                 for k in range(folds)]

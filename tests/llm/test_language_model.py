@@ -97,6 +97,34 @@ def test_no_training_documents_null_keys_and_an_empty_table(spark):
     assert language_model.score_texts(documents.limit(0), "id", "text", F.lit(True), F.lit(False)).collect() == []
 
 
+def test_a_question_has_each_hash_once_in_order_with_the_counts_of_its_folds():
+    hashes = np.array([9, 3, 2**40 + 3, 9, 7, 0, 9, 3], np.uint64)  # the second and third share their lowest bits
+    first = np.array([True, True, True, False, False, False, True, True])
+    asked = Question.of(2, 32, hashes, [first, ~first])
+    assert asked.hashes.tolist() == [0, 3, 7, 9] == token_blocks.distinct_values(hashes & np.uint64(255)).tolist()
+    assert [x.tolist() for x in asked.counts] == [[0, 3, 0, 2], [1, 0, 1, 1]]
+    empty = Question.of(2, 32, hashes[:0], [first[:0]])
+    assert len(empty.hashes) == len(empty.counts[0]) == len(token_blocks.distinct_values(hashes[:0])) == 0
+
+
+def test_counts_of_tokens_are_those_of_their_ngrams():
+    # Repeated, null and empty texts are documents like any other.
+    block = Block.read(pa.array(["b a b a", None, "b a b a", "", "a c"]))
+    bits, counts = {1: 48, 2: 30}, []
+    for level, hashes in enumerate(language_model._ngrams(block, 2)[1], 1):
+        distinct = np.unique(token_blocks.cut(hashes, bits[level]))
+        counts.append(token_blocks.pack_counts(np.concatenate([np.arange(len(distinct)) + 300, np.arange(len(distinct))])))
+    row = {"words": block.pack(), "counts": counts, "fold": [0, 1, 1, 0, 0]}
+    for tuning, chosen in ((False, [0, 1, 2, 3, 4]), (True, [1, 2])):
+        document, first, found = language_model._counted(row, 2, bits, tuning)
+        assert sorted(set(document.tolist())) == chosen and first.sum() == len(chosen)
+        for level, hashes in enumerate(language_model._ngrams(block, 2)[1], 1):
+            hashes = token_blocks.cut(hashes, bits[level])
+            place = {h: k for k, h in enumerate(sorted(set(hashes.tolist())))}
+            want = [300 + (0 if tuning else place[h]) for h, d in zip(hashes.tolist(), language_model._ngrams(block, 2)[0]) if d in chosen]
+            assert found[level - 1].tolist() == want
+
+
 def test_scores_do_not_depend_on_the_size_of_pieces(monkeypatch):
     block = Block.read(pa.array(["a b a b c", None, "b a", "", "c c c a b a"]))
     bits, counts = {1: 48, 2: 30}, []
