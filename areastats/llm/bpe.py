token_round_trip: encode each text once

Symptom: op1_token_round_trip spent 1,387 CPU seconds per GB on 0.10 GB of documents (Python 1,255, JVM 87, GC 5).
Evidence: The plan had encode(text) and decode(encode(text)) side by side in one Python step. Spark joins Python functions that feed each other into a chain, so every text was encoded twice.
Fix: decode can hand back the ids beside their text, and the query takes both from that one result. A separate decoding step also encoded once, but needed a second Python worker per task and 2,262 MB of executor memory, so it was dropped.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 898 -> 710 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 72 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8016 -> 5766 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 181 -> 144 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 444 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -221,21 +221,31 @@ class Tokenizer:
             with _coder(shipped.value) as coder:
                 return pa.array((coder.encode(x.as_py() or "") for x in texts), pa.binary(), size=len(texts))
 
-        @F.arrow_udf("string")
-        def decode(ids: pa.Array) -> pa.Array:
+        def texts_of(ids: pa.Array) -> pa.Array:
             with _coder(shipped.value) as coder:
                 return pa.array((coder.decode(x.as_py() or b"") for x in ids), pa.string(), size=len(ids))
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("string")
+        def decode(ids: pa.Array) -> pa.Array:
+            return texts_of(ids)
+
+        @F.arrow_udf("ids binary, text string")
+        def decode_and_keep(ids: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays([ids, texts_of(ids)], ["ids", "text"])
+
+        self._encode, self._decode, self._decode_and_keep = encode, decode, decode_and_keep
 
     def encode(self, text: Column) -> Column:
         """Token ids as binary: little-endian unsigned 32-bit integers, ready for
         ``numpy.frombuffer(ids, '<u4')``."""
         return self._encode(text)
 
-    def decode(self, ids: Column) -> Column:
-        """Text of ids in the form that ``encode`` gives."""
-        return self._decode(ids)
+    def decode(self, ids: Column, keep_ids: bool = False) -> Column:
+        """Text of ids in the form that ``encode`` gives.
+
+        With ``keep_ids``, a struct of the ids and their text.  Take both from there if the ids
+        come straight from ``encode``: Spark encodes again for every other use of them."""
+        return (self._decode_and_keep if keep_ids else self._decode)(ids)
 
 
 def count_tokens(ids: Column) -> Column:

@@ -46,11 +46,12 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     integers), decoded_sha256 (UTF-8).  A null text counts as empty.
     """
     coder = tokenizer(spark)
-    encoded = _documents(spark, base_dir).select("doc_id", coder.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", bpe.count_tokens(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(coder.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+    coded = _documents(spark, base_dir).select(
+        "doc_id", coder.decode(coder.encode(F.col("text")), keep_ids=True).alias("coded"))
+    return coded.select(
+        "doc_id", bpe.count_tokens(F.col("coded.ids")).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
-from areastats.llm import bpe
+from areastats.llm import bpe, jobs
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -46,6 +46,30 @@ def test_columns_round_trip(spark, texts):
     assert hashlib.sha256(found[0].ids).digest()
 
 
+def test_the_round_trip_encodes_each_text_once(spark, tmp_path, capsys):
+    rows = [(1, "one two"), (1, "one two"), (None, "odd \ufffd\n"), (3, None), (4, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.token_round_trip(spark, str(tmp_path))
+    found.explain()
+    assert capsys.readouterr().out.count("encode(text") == 1
+    library = Library.from_file(PATH)
+
+    def digests(text):
+        ids = library.encode(text, add_special_tokens=False).ids
+        return len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(repr((key, *digests(text or ""))) for key, text in rows)
+
+
+def test_ids_can_be_kept_beside_their_text(spark):
+    coder = bpe.Tokenizer(spark, PATH)
+    ids = spark.createDataFrame([("a b",), (None,)], "text string").select(coder.encode(F.col("text")).alias("ids"))
+    rows = ids.union(spark.createDataFrame([(None,)], "ids binary")).select("ids", coder.decode(F.col("ids")).alias("text"),
+                                                                          coder.decode(F.col("ids"), keep_ids=True).alias("both"))
+    found = rows.collect()
+    assert [r.text for r in found] == ["a b", "", ""] and all(tuple(r.both) == (r.ids, r.text) for r in found)
+
+
 def test_empty_table(spark):
     coder = bpe.Tokenizer(spark, PATH)
     assert spark.createDataFrame([], "text string").select(coder.encode(F.col("text"))).collect() == []
