@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from areastats.operators import districts, tagging
+from areastats.session import new_run_dir
+from areastats.sources.files import write_parquet
 
 
 def _append_with_batch_id(path: str):
@@ -26,12 +28,14 @@ def district_counts_stream(complaints: DataFrame, bridge: DataFrame, areas: Data
                            sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running count of district links per (incident year, district) over a complaint stream.
 
-    Each arriving complaint is joined to the static bridge and district areas; the
-    grouped count is a stateful aggregation without a watermark, so a complaint
-    that arrives years late still lands in its own year.  The whole (small)
-    count table is written each batch; the newest batch is the current table.
+    Each arriving complaint is joined to its district links.  Spark reads static tables
+    again for every batch, so these links are picked from the bridge and stored once,
+    when the stream starts.  The grouped count is a stateful aggregation without a
+    watermark, so a complaint that arrives years late still lands in its own year.  The
+    whole (small) count table is written each batch; the newest batch is the current table.
     """
-    links = districts.district_links(bridge, areas).select("allegation_id", "area_id")
+    links = write_parquet(districts.district_links(bridge, areas).select("allegation_id", "area_id"),
+                          new_run_dir(bridge.sparkSession, "district_links"))
     dated = complaints.filter(F.col("incident_date").isNotNull()).select(
         F.col("crid").alias("allegation_id"), F.year("incident_date").cast("int").alias("years"))
     counts = dated.join(links, "allegation_id").groupBy("years", "area_id") \
